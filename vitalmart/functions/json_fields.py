@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.times import ISO_INSTANT_PATTERN
@@ -25,6 +25,21 @@ def parse_payload(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str = "_doc") -> DataFrame:
+    """Add the VARIANT parse of ``text_col`` as ``name``, parsed once per row.
+
+    The parse goes through a one-element generator.  Predicates and projections
+    above it then read the parsed value instead of the optimizer copying the
+    parse into every expression (and every pushed-down filter) that uses it.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text_col)))).alias(name))
+
+
+def is_object_doc(text: Column, doc: Column) -> Column:
+    """True when ``doc`` (the parse of ``text``) is a JSON object."""
+    return F.coalesce(F.ltrim(text).startswith("{") & doc.isNotNull(), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is well-formed JSON whose top level is an object."""
     return F.coalesce(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
@@ -77,26 +92,41 @@ def _kind_ok(kind: Column, field: Field) -> Column:
     raise ValueError(f"unknown field kind {field.kind!r}")
 
 
-def typed_value(doc: Column, field: Field) -> Column:
-    """The field's value in its Spark type, or NULL when absent, null or mistyped."""
-    path = json_path(field.path)
-    kind = json_kind(doc, field.path)
+_READ_TYPE = {"long": "bigint", "int": "int", "double": "double", "bool": "boolean", "string": "string",
+              "uuid": "string", "time": "string"}
+
+
+def raw_read(doc: Column, field: Field) -> Column:
+    """The value at the field's path cast to its read type, without the kind check."""
+    return F.try_variant_get(doc, json_path(field.path), _READ_TYPE[field.kind])
+
+
+def finish_value(kind: Column, raw: Column, field: Field) -> Column:
+    """Typed value from a field's JSON kind and its raw read."""
     ok = _kind_ok(kind, field)
-    if field.kind == "long":
-        return F.when(ok, F.try_variant_get(doc, path, "bigint"))
-    if field.kind == "int":
-        return F.when(ok, F.try_variant_get(doc, path, "int"))
-    if field.kind == "double":
-        return F.when(ok, F.try_variant_get(doc, path, "double"))
-    if field.kind == "bool":
-        return F.when(ok, F.try_variant_get(doc, path, "boolean"))
-    text = F.when(ok, F.try_variant_get(doc, path, "string"))
-    if field.kind == "string":
-        return text
+    value = F.when(ok, raw)
     if field.kind == "uuid":
-        return F.when(text.rlike(UUID_PATTERN), F.lower(text))
-    # time
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+        return F.when(value.rlike(UUID_PATTERN), F.lower(value))
+    if field.kind == "time":
+        return F.when(value.rlike(ISO_INSTANT_PATTERN), value.try_cast("timestamp"))
+    return value
+
+
+def typed_value(doc: Column, field: Field) -> Column:
+    """The field's value in its Spark type, or NULL when absent, null or mistyped."""
+    return finish_value(json_kind(doc, field.path), raw_read(doc, field), field)
+
+
+def problem_of(kind: Column, value: Column, field: Field) -> Column:
+    """Quarantine reason from a field's JSON kind and its typed value, or NULL."""
+    present = kind.isNotNull() & (kind != "VOID")
+    if field.kind == "time":
+        bad = F.when(present & value.isNull(), F.lit(f"bad_time:{field.path}"))
+    else:
+        bad = F.when(present & value.isNull(), F.lit(f"bad_type:{field.path}"))
+    if field.required:
+        return F.when(~present, F.lit(f"missing:{field.path}")).otherwise(bad)
+    return bad
 
 
 def field_problem(doc: Column, field: Field) -> Column:

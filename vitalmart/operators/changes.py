@@ -74,7 +74,7 @@ def insert_if_absent(current: DataFrame | None, arrivals: DataFrame, key: Sequen
 
 def keep_latest_snapshot(rows: DataFrame, values: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The single latest row by ``(batch_id, seq)``, or the latest per ``per`` columns."""
-    kept = F.struct(*[F.col(c) for c in (*values, *ORDER_COLUMNS)])
+    kept = F.struct(*[F.col(c) for c in (*values, *ORDER_COLUMNS) if c not in per])
     grouped = rows.groupBy(*per) if per else rows.groupBy()
     return grouped.agg(F.max_by(kept, _order()).alias("_kept")).filter(
         F.col("_kept").isNotNull()).select(*per, "_kept.*")

@@ -112,6 +112,6 @@ def replay_loads(versions: DataFrame, to_mart: Callable[[DataFrame, Sequence[str
     last_touch = later.groupBy(key).agg(F.max("last_sel").alias("_touch"))
     loaded = (later.join(last_touch, key)
               .filter((F.col("start_idx") <= F.col("_touch")) & (F.col("_touch") <= F.col("last_sel")))
-              .drop("_touch"))
+              .drop("_touch", "last_sel"))
     first = rows.filter(F.col("start_idx") == 0).join(last_touch.select(key), key, "left_anti")
-    return first.unionByName(loaded).drop("last_sel")
+    return first.unionByName(loaded)

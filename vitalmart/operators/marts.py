@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.keys import lab_key_text, md5_hex, vital_key_text
 from vitalmart.functions.numbers import interval_minutes_rounded, kilojoules_to_kcal, pg_double_text
-from vitalmart.operators.staging import recovery_event_time
+from vitalmart.operators.staging import with_event_time
 
 # Vital metrics of a recovery and their units.
 VITAL_UNITS = {
@@ -68,7 +68,7 @@ def mart_vitals(staged: DataFrame, as_of: Column, carry: Sequence[str] = ()) ->
     The five metrics are unpivoted in one pass over the recoveries, so the raw
     table is scanned once however many metrics there are.
     """
-    timed = staged.withColumn("measure_time", recovery_event_time(F.col("raw"), as_of)["event_time"])
+    timed = with_event_time(staged, "raw", as_of).withColumn("measure_time", F.col("_event.event_time"))
     long = timed.unpivot(
         ["user_id", "measure_time", *carry],
         list(VITAL_UNITS),

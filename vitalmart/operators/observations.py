@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from vitalmart.functions.json_fields import (
     Field,
     field_problem,
-    is_json_object,
+    is_object_doc,
     is_present,
     json_kind,
     object_text,
-    parse_payload,
     sorted_reasons,
     typed_value,
+    with_parsed,
 )
 from vitalmart.functions.keys import patient_reference_id
 from vitalmart.functions.times import iso_timestamp
@@ -53,8 +53,8 @@ def typed_observations(feed: DataFrame) -> DataFrame:
     Value columns follow key presence: a non-empty ``valueQuantity`` object wins,
     then a ``valueString`` key (even when null), then ``valueCodeableConcept``.
     """
-    rows = feed.filter(F.col("resource_type") == "Observation").filter(is_json_object(F.col("payload")))
-    rows = rows.withColumn("_doc", parse_payload(F.col("payload")))
+    rows = with_parsed(feed.filter(F.col("resource_type") == "Observation"), "payload")
+    rows = rows.filter(is_object_doc(F.col("payload"), F.col("_doc")))
     doc = F.col("_doc")
     rows = rows.withColumn("id", _text(doc, "id")).filter(F.col("id").isNotNull() & (F.col("id") != ""))
 
@@ -83,7 +83,7 @@ def typed_observations(feed: DataFrame) -> DataFrame:
     time_problem = F.when(time_present & time_value.isNull(), F.concat(F.lit("bad_time:"), chosen_name))
     type_problems = [field_problem(doc, f) for f in _STRING_FIELDS + _NUMBER_FIELDS]
 
-    return rows.select(
+    typed = rows.select(
         "seq", "batch_id", "received_at", "id",
         patient_reference_id(vals["subject_reference"]).alias("patient_id"),
         vals["code"].alias("code"),
@@ -102,6 +102,8 @@ def typed_observations(feed: DataFrame) -> DataFrame:
         is_present(doc, "code.coding.0").alias("has_coding"),
         sorted_reasons(time_problem, *type_problems).alias("reasons"),
     )
+    # keep later filters on ``reasons`` from re-reading every field
+    return typed.select(F.explode(F.array(F.struct(*typed.columns))).alias("_t")).select("_t.*")
 
 
 def flatten_observations(feed: DataFrame) -> DataFrame:
@@ -111,8 +113,9 @@ def flatten_observations(feed: DataFrame) -> DataFrame:
 
 def flatten_patients(feed: DataFrame) -> DataFrame:
     """Patient resources with a non-empty string id, payload kept in ``raw``."""
-    rows = feed.filter(F.col("resource_type") == "Patient").filter(is_json_object(F.col("payload")))
-    doc = parse_payload(F.col("payload"))
+    rows = with_parsed(feed.filter(F.col("resource_type") == "Patient"), "payload")
+    rows = rows.filter(is_object_doc(F.col("payload"), F.col("_doc")))
+    doc = F.col("_doc")
     return (rows.select("seq", "batch_id", "received_at", _text(doc, "id").alias("id"),
                         F.col("payload").alias("raw"))
             .filter(F.col("id").isNotNull() & (F.col("id") != "")))

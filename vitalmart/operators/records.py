@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.json_fields import (
     Field,
-    field_problem,
-    is_json_object,
+    finish_value,
+    is_object_doc,
+    json_kind,
     object_text,
-    parse_payload,
+    problem_of,
+    raw_read,
     sorted_reasons,
-    typed_value,
+    with_parsed,
 )
 
 # Known feed resources and the raw table each one loads.
@@ -143,24 +145,28 @@ def typed_records(records: DataFrame, resource: str) -> DataFrame:
 
     Keeps every row of the resource (exact, case-sensitive name).  ``is_object``
     tells whether the payload is a JSON object; rows that are not carry the sole
-    reason ``bad_json`` and NULL values.
+    reason ``bad_json`` and NULL values.  The payload is parsed once, each
+    field's JSON kind is read once, and values and reasons both derive from them.
     """
     fields = FIELDS[resource]
-    rows = records.filter(F.col("resource") == resource)
-    rows = rows.withColumn("_doc", parse_payload(F.col("payload"))).withColumn(
-        "is_object", is_json_object(F.col("payload")))
+    rows = with_parsed(records.filter(F.col("resource") == resource), "payload")
     doc = F.col("_doc")
-    cols: list[Column] = [F.col("seq"), F.col("batch_id"), F.col("fetched_at"), F.col("account_id")]
+    base = ["seq", "batch_id", "fetched_at", "account_id"]
+    step = rows.select(
+        *base, F.col("payload").alias("raw"), is_object_doc(F.col("payload"), doc).alias("is_object"),
+        *([object_text(doc, "score").alias("score")] if resource in HAS_SCORE else []),
+        *[json_kind(doc, f.path).alias(f"_k{i}") for i, f in enumerate(fields)],
+        *[raw_read(doc, f).alias(f"_r{i}") for i, f in enumerate(fields)])
+    values = {f.name: finish_value(F.col(f"_k{i}"), F.col(f"_r{i}"), f) for i, f in enumerate(fields)}
+    problems = [problem_of(F.col(f"_k{i}"), values[f.name], f) for i, f in enumerate(fields)]
+    cols: list[Column] = [F.col(c) for c in base]
     for name in value_columns(resource):
-        if name == "score":
-            cols.append(object_text(doc, "score").alias("score"))
-        else:
-            field = next(f for f in fields if f.name == name)
-            cols.append(typed_value(doc, field).alias(name))
-    reasons = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(
-        sorted_reasons(*[field_problem(doc, f) for f in fields]))
-    cols += [F.col("payload").alias("raw"), reasons.alias("reasons"), F.col("is_object")]
-    return rows.select(*cols)
+        cols.append(F.col("score") if name == "score" else values[name].alias(name))
+    reasons = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(sorted_reasons(*problems))
+    cols += [F.col("raw"), reasons.alias("reasons"), F.col("is_object")]
+    # A second one-element generator keeps filters on ``reasons`` above this
+    # point, so the field reads run once per record instead of once per use.
+    return step.select(F.explode(F.array(F.struct(*cols))).alias("_t")).select("_t.*")
 
 
 def flattened(records: DataFrame, resource: str) -> DataFrame:

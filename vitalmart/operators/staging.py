@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.json_fields import Field, is_json_object, parse_payload, typed_value
+from vitalmart.functions.json_fields import Field, typed_value, with_parsed
 from vitalmart.functions.numbers import millis_to_minutes_truncated
 from vitalmart.functions.times import is_iso_instant, iso_timestamp
 
@@ -32,8 +32,8 @@ def stage_sleeps(sleeps: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def stage_workouts(workouts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per raw workout with seven measures read from the stored score JSON."""
-    doc = parse_payload(F.col("score"))
-    return workouts.select(
+    doc = F.col("_score_doc")
+    return with_parsed(workouts, "score", "_score_doc").select(
         F.col("id").alias("raw_id"), "user_id",
         F.col("start").alias("start_time"), F.col("end").alias("end_time"),
         F.col("sport_name").alias("sport"),
@@ -49,8 +49,8 @@ def stage_workouts(workouts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def stage_recoveries(recoveries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per raw recovery; five measures from the score JSON; the cycle id is the row id."""
-    doc = parse_payload(F.col("score"))
-    return recoveries.select(
+    doc = F.col("_score_doc")
+    return with_parsed(recoveries, "score", "_score_doc").select(
         F.col("cycle_id").alias("raw_id"), "user_id",
         _score(doc, "recovery_score", "double").alias("recovery_score"),
         _score(doc, "resting_heart_rate", "double").alias("resting_hr"),
@@ -70,13 +70,19 @@ def stage_observations(observations: DataFrame, carry: Sequence[str] = ()) -> Da
         "raw", *carry)
 
 
-def recovery_event_time(raw: Column, as_of: Column) -> Column:
+def with_event_time(df: DataFrame, raw_col: str, as_of: Column, name: str = "_event") -> DataFrame:
+    """Add ``name`` = ``recovery_event_time`` of the payload in ``raw_col``, parsing it once."""
+    parsed = with_parsed(df, raw_col, "_event_doc")
+    return parsed.withColumn(name, recovery_event_time(F.col("_event_doc"), as_of)).drop("_event_doc")
+
+
+def recovery_event_time(doc: Column, as_of: Column) -> Column:
     """Struct ``(event_time, source)``: first valid of created_at, updated_at, else ``as_of``.
 
-    A candidate counts only when it is an ISO-8601 instant with a full date, time
-    to seconds and a zone; empty, time-only or impossible text is passed over.
+    ``doc`` is the parsed payload.  A candidate counts only when it is an ISO-8601
+    instant with a full date, time to seconds and a zone; empty, time-only or
+    impossible text is passed over.
     """
-    doc = F.when(is_json_object(raw), parse_payload(raw))
     created = F.try_variant_get(doc, "$.created_at", "string")
     updated = F.try_variant_get(doc, "$.updated_at", "string")
     created_ok = F.coalesce(is_iso_instant(created), F.lit(False))

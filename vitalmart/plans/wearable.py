@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.functions.json_fields import Field, is_json_object, json_kind, parse_payload, typed_value
+from vitalmart.functions.json_fields import Field, is_object_doc, json_kind, typed_value, with_parsed
 from vitalmart.functions.numbers import (
     interval_minutes_rounded,
     interval_minutes_truncated,
@@ -294,9 +294,9 @@ def orphan_recoveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Workout score fields read as typed numbers, with wrongly typed fields named."""
-    rows = common.arrivals(spark, folder).filter(F.col("resource") == "workouts").filter(
-        is_json_object(F.col("payload")))
-    doc = parse_payload(F.col("payload"))
+    rows = with_parsed(common.arrivals(spark, folder).filter(F.col("resource") == "workouts"), "payload")
+    rows = rows.filter(is_object_doc(F.col("payload"), F.col("_doc")))
+    doc = F.col("_doc")
     specs = [("average_hr", "score.average_heart_rate", "int"), ("max_hr", "score.max_heart_rate", "int"),
              ("strain", "score.strain", "double"), ("energy_kj", "score.kilojoule", "double")]
     cols, flags = [], []
@@ -331,9 +331,9 @@ def interval_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Each recovery's event time and which candidate gave it."""
-    rows = common.arrivals(spark, folder).filter(F.col("resource") == "recoveries").filter(
-        is_json_object(F.col("payload")))
-    picked = recovery_event_time(F.col("payload"), common.as_of())
+    rows = with_parsed(common.arrivals(spark, folder).filter(F.col("resource") == "recoveries"), "payload")
+    rows = rows.filter(is_object_doc(F.col("payload"), F.col("_doc")))
+    picked = recovery_event_time(F.col("_doc"), common.as_of())
     return rows.select("seq", picked["event_time"].alias("event_time"), picked["source"].alias("source"))
 
 
