@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalmart.functions.times import ISO_INSTANT_PATTERN
 
@@ -153,3 +154,56 @@ def object_text(doc: Column, path: str) -> Column:
 def sorted_reasons(*problems: Column) -> Column:
     """Distinct, sorted, non-NULL reasons as an array (empty when the record passes)."""
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*problems))))
+
+
+_SPARK_TYPE = {"long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "bool": T.BooleanType(),
+               "string": T.StringType(), "uuid": T.StringType(), "time": T.StringType()}
+
+
+def _nested_schema(fields: list[Field], leaf) -> T.StructType:
+    tree: dict = {}
+    for f in fields:
+        node = tree
+        parts = f.path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+        node[parts[-1]] = leaf(f)
+
+    def build(node: dict) -> T.StructType:
+        return T.StructType([T.StructField(k, build(v) if isinstance(v, dict) else v) for k, v in node.items()])
+
+    return build(tree)
+
+
+def typed_schema(fields: list[Field]) -> T.StructType:
+    """Nested schema reading each field in its Spark type (wrong JSON kinds parse to NULL)."""
+    return _nested_schema(fields, lambda f: _SPARK_TYPE[f.kind])
+
+
+def text_schema(fields: list[Field]) -> T.StructType:
+    """The same nested schema with text leaves: non-NULL exactly when the key holds a non-null value."""
+    return _nested_schema(fields, lambda f: T.StringType())
+
+
+def finish_typed(value: Column, field: Field) -> Column:
+    """Final value from a leaf parsed in its Spark type: UUIDs checked and lower-cased, times parsed."""
+    if field.kind == "uuid":
+        return F.when(value.rlike(UUID_PATTERN), F.lower(value))
+    if field.kind == "time":
+        return F.when(value.rlike(ISO_INSTANT_PATTERN), value.try_cast("timestamp"))
+    return value
+
+
+def problem_from_presence(present: Column, value: Column, field: Field) -> Column:
+    """Quarantine reason from whether the key holds a value and the typed value read from it."""
+    reason = "bad_time" if field.kind == "time" else "bad_type"
+    bad = F.when(present & value.isNull(), F.lit(f"{reason}:{field.path}"))
+    if field.required:
+        return F.when(~present, F.lit(f"missing:{field.path}")).otherwise(bad)
+    return bad
+
+
+def non_empty_object_text(text: Column) -> Column:
+    """JSON text of an object unless it is ``{}``; NULL for anything else."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.startswith("{") & ~trimmed.rlike(r"^\{\s*\}$"), text)

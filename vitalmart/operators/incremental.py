@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from vitalmart.session import checkpoint_root
+
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -93,6 +95,9 @@ def replay_loads(versions: DataFrame, to_mart: Callable[[DataFrame, Sequence[str
             .withColumn("start_idx", F.col("idx"))
             .withColumn("end_idx", F.coalesce(F.col("next_idx") - 1, F.lit(n)))
             .drop("idx", "next_idx"))
+    # read three times below: checkpoint once to the shared folder
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     # running high-water marks from one row per checkpoint
     peaks = {r["start_idx"]: r["peak"] for r in
              rows.groupBy("start_idx").agg(F.max(time_col).alias("peak")).collect()}

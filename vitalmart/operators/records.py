@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.json_fields import (
     Field,
-    finish_value,
-    is_object_doc,
-    json_kind,
-    object_text,
-    problem_of,
-    raw_read,
+    finish_typed,
+    non_empty_object_text,
+    problem_from_presence,
     sorted_reasons,
-    with_parsed,
+    text_schema,
+    typed_schema,
 )
 
 # Known feed resources and the raw table each one loads.
@@ -145,27 +143,29 @@ def typed_records(records: DataFrame, resource: str) -> DataFrame:
 
     Keeps every row of the resource (exact, case-sensitive name).  ``is_object``
     tells whether the payload is a JSON object; rows that are not carry the sole
-    reason ``bad_json`` and NULL values.  The payload is parsed once, each
-    field's JSON kind is read once, and values and reasons both derive from them.
+    reason ``bad_json`` and NULL values.  The payload is parsed twice in one
+    pass: once with each field in its Spark type (a wrongly typed value parses
+    to NULL) and once with text leaves (non-NULL exactly when the key holds a
+    value), so a field is flagged when it is present but does not read.
     """
     fields = FIELDS[resource]
-    rows = with_parsed(records.filter(F.col("resource") == resource), "payload")
-    doc = F.col("_doc")
-    base = ["seq", "batch_id", "fetched_at", "account_id"]
+    rows = records.filter(F.col("resource") == resource)
+    payload = F.col("payload")
     step = rows.select(
-        *base, F.col("payload").alias("raw"), is_object_doc(F.col("payload"), doc).alias("is_object"),
-        *([object_text(doc, "score").alias("score")] if resource in HAS_SCORE else []),
-        *[json_kind(doc, f.path).alias(f"_k{i}") for i, f in enumerate(fields)],
-        *[raw_read(doc, f).alias(f"_r{i}") for i, f in enumerate(fields)])
-    values = {f.name: finish_value(F.col(f"_k{i}"), F.col(f"_r{i}"), f) for i, f in enumerate(fields)}
-    problems = [problem_of(F.col(f"_k{i}"), values[f.name], f) for i, f in enumerate(fields)]
-    cols: list[Column] = [F.col(c) for c in base]
+        "seq", "batch_id", "fetched_at", "account_id", payload.alias("raw"),
+        F.json_object_keys(payload).isNotNull().alias("is_object"),
+        F.from_json(payload, typed_schema(fields)).alias("_typed"),
+        F.from_json(payload, text_schema(fields)).alias("_text"),
+        *([non_empty_object_text(F.get_json_object(payload, "$.score")).alias("score")]
+          if resource in HAS_SCORE else []))
+    values = {f.name: finish_typed(F.col(f"_typed.{f.path}"), f) for f in fields}
+    problems = [problem_from_presence(F.col(f"_text.{f.path}").isNotNull(), values[f.name], f) for f in fields]
+    cols: list[Column] = [F.col(c) for c in ("seq", "batch_id", "fetched_at", "account_id")]
     for name in value_columns(resource):
         cols.append(F.col("score") if name == "score" else values[name].alias(name))
     reasons = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(sorted_reasons(*problems))
     cols += [F.col("raw"), reasons.alias("reasons"), F.col("is_object")]
-    # A second one-element generator keeps filters on ``reasons`` above this
-    # point, so the field reads run once per record instead of once per use.
+    # keep later filters on ``reasons`` from re-evaluating every field
     return step.select(F.explode(F.array(F.struct(*cols))).alias("_t")).select("_t.*")
 
 

@@ -38,5 +38,9 @@ def identity_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_arrivals(records: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows landed twice under the same seq are copies."""
-    return records.dropDuplicates(["seq"])
+    """One row per ``seq``: rows landed twice under the same seq are copies.
+
+    Copies share their resource, so grouping on ``(resource, seq)`` gives the
+    same rows and lets a later resource filter reach the scan.
+    """
+    return records.dropDuplicates(["resource", "seq"])
