@@ -39,7 +39,17 @@ def as_arrivals(rows: DataFrame) -> DataFrame:
 def _merge(current: DataFrame | None, arrivals: DataFrame, key: Sequence[str], values: Sequence[str],
            latest: bool) -> DataFrame:
     incoming = as_arrivals(arrivals.select(*key, *values, *ORDER_COLUMNS, "fetched_at"))
-    rows = incoming if current is None else current.select(incoming.columns).unionByName(incoming)
+    untouched = None
+    if current is None:
+        rows = incoming
+    else:
+        # Only keys present in the batch are re-merged.  The batch's key set is
+        # small next to the table, so adaptive execution broadcasts it and the
+        # untouched rows pass through without a shuffle.
+        keys = incoming.select(*key).distinct()
+        existing = current.select(incoming.columns)
+        untouched = existing.join(keys, list(key), "left_anti")
+        rows = existing.join(keys, list(key), "left_semi").unionByName(incoming)
     pick = F.max_by if latest else F.min_by
     kept = F.struct(*[F.col(c) for c in (*values, *ORDER_COLUMNS)])
     first = F.struct(F.col("created_at"), F.col("first_batch_id"), F.col("first_seq"))
@@ -49,10 +59,11 @@ def _merge(current: DataFrame | None, arrivals: DataFrame, key: Sequence[str], v
         F.min_by(first, first_order).alias("_first"),
         pick(F.col("updated_at"), _order()).alias("_updated"),
     )
-    return merged.select(*key, "_kept.*", F.col("_first.created_at").alias("created_at"),
-                         F.col("_updated").alias("updated_at"),
-                         F.col("_first.first_batch_id").alias("first_batch_id"),
-                         F.col("_first.first_seq").alias("first_seq"))
+    out = merged.select(*key, "_kept.*", F.col("_first.created_at").alias("created_at"),
+                        F.col("_updated").alias("updated_at"),
+                        F.col("_first.first_batch_id").alias("first_batch_id"),
+                        F.col("_first.first_seq").alias("first_seq"))
+    return out if untouched is None else untouched.select(out.columns).unionByName(out)
 
 
 def upsert_last_wins(current: DataFrame | None, arrivals: DataFrame, key: Sequence[str],
