@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from vitalmart.operators import changes
 from vitalmart.operators.records import (
@@ -34,27 +35,46 @@ def record_key(resource: str) -> Column:
 
 
 def load_resource(records: DataFrame, resource: str, current: DataFrame | None = None,
-                  first_wins: bool = False) -> DataFrame:
+                  first_wins: bool = False, typed: DataFrame | None = None) -> DataFrame:
     """Next version of one raw table after loading the resource's valid records.
 
     Rejected records are left out (see ``quarantine``); the body table keeps the
-    single latest measurement whatever its account.
+    single latest measurement whatever its account.  ``typed`` may pass the
+    resource's already typed records to avoid parsing them again.
     """
+    typed = typed if typed is not None else typed_records(records, resource)
     if resource == "body":
-        rows = flattened(records, "body").select(*BODY_VALUES, "batch_id", "seq")
+        rows = typed.filter("is_object").select(*BODY_VALUES, "batch_id", "seq")
         if current is not None:
             rows = current.select(rows.columns).unionByName(rows)
         return changes.keep_latest_snapshot(rows, BODY_VALUES)
-    typed = typed_records(records, resource).filter(F.size("reasons") == 0)
     merge = changes.insert_if_absent if first_wins else changes.upsert_last_wins
-    return merge(current, typed, [KEY_OF[resource]], raw_value_columns(resource))
+    return merge(current, typed.filter(F.size("reasons") == 0), [KEY_OF[resource]], raw_value_columns(resource))
 
 
 def load_raw_tables(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
-                    current: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+                    current: Mapping[str, DataFrame] | None = None,
+                    typed: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Next versions of the raw tables of ``resources``, keyed by resource name."""
     current = current or {}
-    return {r: load_resource(records, r, current.get(r)) for r in resources}
+    typed = typed or {}
+    return {r: load_resource(records, r, current.get(r), typed=typed.get(r)) for r in resources}
+
+
+def typed_by_resource(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF)) -> dict[str, DataFrame]:
+    """Typed records of each resource, one row per landed ``seq``, kept for reuse.
+
+    An ingest reads them three times (raw tables, quarantine, audit); persisting
+    them (memory, spilling to disk) parses each record once.  Call
+    ``release`` when the ingest is written.
+    """
+    distinct = records.dropDuplicates(["resource", "seq"])
+    return {r: typed_records(distinct, r).persist(StorageLevel.MEMORY_AND_DISK) for r in resources}
+
+
+def release(typed: Mapping[str, DataFrame]) -> None:
+    for df in typed.values():
+        df.unpersist()
 
 
 def table_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,9 +88,11 @@ def table_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def quarantine(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF)) -> DataFrame:
+def quarantine(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
+               typed: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rejected wearable records with their reasons, one row per arrival."""
-    parts = [typed_records(records, r).filter(F.size("reasons") > 0)
+    typed = typed or {}
+    parts = [(typed.get(r) if typed.get(r) is not None else typed_records(records, r)).filter(F.size("reasons") > 0)
              .select(F.lit("wearable").alias("source"), "seq", F.lit(r).alias("resource"), "reasons",
                      "batch_id", F.col("raw").alias("payload"))
              for r in resources]
@@ -80,14 +102,16 @@ def quarantine(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF
     return out
 
 
-def ingest_audit(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF)) -> DataFrame:
+def ingest_audit(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
+                 typed: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per resource: arrivals fetched, loaded and rejected, a status and the first error.
 
     Each resource is counted on its own, so one resource's rejections never touch
     another's numbers.  Resources absent from ``records`` get no row.
     """
-    parts = [typed_records(records, r).select(F.lit(r).alias("resource"), "batch_id", "seq", "reasons")
-             for r in resources]
+    typed = typed or {}
+    parts = [(typed.get(r) if typed.get(r) is not None else typed_records(records, r))
+             .select(F.lit(r).alias("resource"), "batch_id", "seq", "reasons") for r in resources]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

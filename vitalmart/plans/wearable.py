@@ -22,7 +22,9 @@ from vitalmart.operators.raw_tables import (
     load_raw_tables,
     load_resource,
     quarantine,
+    release,
     table_keys,
+    typed_by_resource,
 )
 from vitalmart.operators.records import (
     ACTIVITY_RESOURCES,
@@ -136,9 +138,11 @@ def ingest_wearable_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed batch into the six raw tables, with quarantine and audit written."""
     recs = common.records(spark, folder)
     store = TableStore(spark, label="ingest")
-    tables = store.write_all({RAW_TABLE_OF[r]: df for r, df in load_raw_tables(recs).items()})
-    store.write("quarantine", quarantine(recs))
-    store.write("ingest_audit", audit_rows(common.arrivals(spark, folder)))
+    typed = typed_by_resource(recs)
+    tables = store.write_all({RAW_TABLE_OF[r]: df for r, df in load_raw_tables(recs, typed=typed).items()})
+    store.write("quarantine", quarantine(recs, typed=typed))
+    store.write("ingest_audit", audit_rows(recs, typed=typed))
+    release(typed)
     return table_keys({r: tables[RAW_TABLE_OF[r]] for r in RAW_TABLE_OF})
 
 
