@@ -18,9 +18,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalmart.llm.tables import stored
+
 SYMBOLS = "[#*$%&|<>]+"
 STEPS = 50
-RULES = ("repeated_words", "symbols", "duplicate_lines", "short_words", "long_words", "same_words")
+FAR = 2**30
+RULES = ("repeated_words", "symbols", "duplicate_lines", "short_words", "long_words")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 Cutoffs = dict[str, dict[str, int]]
@@ -39,17 +42,19 @@ def measures(docs: DataFrame) -> DataFrame:
         "_lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
     })
-    hashes = F.transform(words, lambda w, i: F.when(i + 5 <= F.size(words), F.xxhash64(
-        w, F.get(words, i + 1), F.get(words, i + 2), F.get(words, i + 3), F.get(words, i + 4))))
     out = out.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "_n_lines": F.size(lines),
-        "_distinct": F.size(F.array_distinct(words)),
-        "_windows": F.array_compact(hashes),
+        "_pairs": F.zip_with(words, F.slice(words, 2, FAR), lambda a, b: F.xxhash64(a, b)),
     })
-    out = with_repeated_words(out.drop("_words", "_lines"))
+    pairs, n_windows = F.col("_pairs"), F.greatest(F.col("n_words").cast("int") - 4, F.lit(0))
+    # a window's hash joins those of words 1-2 and 3-4 with word 5
+    fives = F.zip_with(F.zip_with(pairs, F.slice(pairs, 3, FAR), lambda a, b: F.xxhash64(a, b)),
+                       F.slice(words, 5, FAR), lambda a, b: F.xxhash64(a, b))
+    out = out.withColumn("_windows", F.slice(fives, 1, n_windows))
+    out = with_repeated_words(out.drop("_words", "_lines", "_pairs"))
     n, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     rules = {
         "repeated_words": F.col("n_repeat_words") / n,
@@ -57,11 +62,10 @@ def measures(docs: DataFrame) -> DataFrame:
         "duplicate_lines": F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1)),
         "short_words": 1 - F.col("word_chars") / n / 8,
         "long_words": F.col("word_chars") / n / 20,
-        "same_words": 1 - F.col("_distinct") / n,
     }
     step = {f"_{r}": F.greatest(F.lit(0), F.least(F.lit(STEPS), F.floor(x * STEPS))).cast("int") for r, x in rules.items()}
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return out.withColumns(step | {"base_failed": failed}).drop("_windows", "_n_lines", "_distinct")
+    return out.withColumns(step | {"base_failed": failed}).drop("_windows", "_n_lines")
 
 
 def with_repeated_words(df: DataFrame) -> DataFrame:
@@ -141,3 +145,10 @@ def judged(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     rejects = [(stratum() == s) & (F.col(f"_{rule}") >= step) for s, rules in cutoffs.items() for rule, step in rules.items()]
     bad = reduce(operator.or_, rejects, F.col("base_failed"))
     return measured.withColumn("kept", ~bad).drop(*[f"_{r}" for r in RULES])
+
+
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass all rules, columns unchanged."""
+    rows = measures(docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "text"))
+    cutoffs = fit_cutoffs(stored(rows.drop("_row", "text"), "quality"), labels)
+    return judged(rows, cutoffs).filter("kept").select("_row.*")
