@@ -69,6 +69,10 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             if more > 0:
                 taken[i] += more
                 left -= more * int(lengths[i])
+    for i in np.argsort(lengths)[:40]:  # give back some short documents, so that more sums can be reached
+        if taken[i] and lengths[i] and left + lengths[i] <= EXACT:
+            taken[i] -= 1
+            left += int(lengths[i])
     left = max(left, 0)
     # reach has bit v set if some of the documents seen so far have v words together
     reach, full, steps = 1, (1 << (left + 1)) - 1, []

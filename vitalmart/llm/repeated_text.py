@@ -26,7 +26,8 @@ LENGTH = 100
 PIECE = 32
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every remainder modulo 31 is a difference of two of these
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 CHUNK = 1 << 19
 LAST = 2**63 - 1
 
@@ -171,32 +172,38 @@ def _seen_twice(table: pa.Table) -> pa.Table:
 
 
 def _passages(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
-    """Resolve repeats within the batch; send the text of the rest by part."""
+    """Resolve repeats within blocks of documents; send the text of the rest by part."""
     data, offsets = flat_bytes(batch.column("text"))
-    ids, parts = batch.column("id").to_numpy(), []
-    for i, keys in enumerate(batch.column("keys")):
+    ids, keys, rows, i = batch.column("id").to_numpy(), batch.column("keys"), [], 0
+    while i < len(ids):
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK_BYTES, side="right")) - 1)
+        rows += _block(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ids[i:j], keys[i:j], bits)
+        i = j
+    kinds = [pa.int64()] + [pa.binary()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", *"abcd"])
+
+
+def _block(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, keys: pa.Array, bits: int) -> list[tuple]:
+    parts = []
+    for i, own in enumerate(keys):
         bucket, first, end, _ = runs(data[offsets[i]:offsets[i + 1]])
-        wanted = np.unique(np.concatenate([np.frombuffer(k.as_buffer(), np.uint32) for k in keys.values]))
+        wanted = np.unique(np.concatenate([np.frombuffer(k.as_buffer(), np.uint32) for k in own.values]))
         keep = np.isin((bucket << np.uint64(bits) >> np.uint64(32)).astype(np.uint32), wanted)
         parts.append((bucket[keep], first[keep], end[keep], np.full(keep.sum(), i)))
     bucket, first, end, own = (np.concatenate(x) for x in zip(*parts))
     size = end - first
     start, row = spread(first, size), np.repeat(own, size)
-    part = np.repeat((bucket >> np.uint64(64 - bits)).astype(np.int64), size)
-    again = np.zeros(len(start), bool)
-    at = offsets[row] + start
-    for p in range(1 << bits):
-        some = np.flatnonzero(part == p)
-        again[some] = repeats(data, at[some], ids[row[some]], start[some]) if len(some) > 1 else False
+    again = repeats(data, offsets[row] + start, ids[row], start)
     rows = [(-1 - int(ids[0] % (1 << bits)), *map(blob, spans(ids[row[again]], start[again])), b"")]
-    left = ~again
-    for p in range(1 << bits):
-        some = np.flatnonzero(left & (part == p))
-        if len(some):
-            doc, a, b = spans(row[some], start[some])
-            rows.append((p, blob(ids[doc]), blob(a), blob(b), blob(data[spread(offsets[doc] + a, b - a + LENGTH - 1)])))
-    kinds = [pa.int64()] + [pa.binary()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", *"abcd"])
+    part = np.repeat((bucket >> np.uint64(64 - bits)).astype(np.int64), size)
+    left = np.flatnonzero(~again)
+    left = left[np.argsort(part[left], kind="stable")]
+    cuts = np.searchsorted(part[left], np.arange((1 << bits) + 1))
+    for p in np.flatnonzero(np.diff(cuts)):
+        some = left[cuts[p]:cuts[p + 1]]
+        doc, a, b = spans(row[some], start[some])
+        rows.append((int(p), blob(ids[doc]), blob(a), blob(b), blob(data[spread(offsets[doc] + a, b - a + LENGTH - 1)])))
+    return rows
 
 
 def _resolved(table: pa.Table) -> pa.Table:
