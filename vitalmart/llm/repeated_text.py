@@ -26,8 +26,8 @@ LENGTH = 100
 PIECE = 32
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every remainder modulo 31 is a difference of two of these
-PART_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+PART_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
 CHUNK = 1 << 19
 LAST = 2**63 - 1
 
