@@ -31,6 +31,13 @@ def test_interval_minutes_both_modes(spark):
     assert [(r.m, r.c) for r in rows] == [(0, 0), (1, 0), (480, 480), (-1, -1), (None, None)]
 
 
+def test_interval_minutes_truncate_just_below_a_minute(spark):
+    zero = dt.datetime(2025, 1, 1)
+    rows = [(zero, zero + dt.timedelta(microseconds=m)) for m in (59_999_990, 60_000_000, -90_000_000, -59_999_999)]
+    df = spark.createDataFrame(rows, "s timestamp, e timestamp")
+    assert [r[0] for r in df.select(interval_minutes_truncated(F.col("s"), F.col("e"))).collect()] == [0, 1, -1, 0]
+
+
 def test_kilojoules_to_kcal(spark):
     row = spark.createDataFrame([(418.4,)], "kj double").select(kilojoules_to_kcal(F.col("kj")).alias("k")).first()
     assert abs(row.k - 100.0) < 1e-12

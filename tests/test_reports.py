@@ -1,4 +1,8 @@
+import datetime as dt
+
 from vitalmart.operators import reports
+from vitalmart.plans.reports import ingest_reports
+from vitalmart.plans.store import TableStore
 
 # Made-up report text for the test; gaps of two or more spaces separate columns.
 LINES = [
@@ -52,3 +56,13 @@ def test_repeated_lines_collapse_and_ids_are_stable(spark):
     first = sorted(r.id for r in reports.report_observations(docs).collect())
     again = sorted(r.id for r in reports.report_observations(docs).collect())
     assert len(first) == 2 and first == again
+
+
+def test_all_pending_documents_give_results(spark):
+    files = [(f"landing/reports/{i}.pdf", dt.datetime(2025, 7, 1), 9, f"T{i}  {i}  1-2".encode(), "p1") for i in range(501)]
+    found = spark.createDataFrame(files, "path string, modified_at timestamp, length bigint, content binary, patient_id string")
+    store = spark.createDataFrame([], "sha256 string, filename string, patient_id string, uploaded_at timestamp, "
+                                      "parsed_at timestamp, metadata map<string,string>, pdf_data binary")
+    out = ingest_reports(spark, store, found, None, TableStore(spark, label="all-pending"))
+    assert out["produced"].count() == 501
+    assert out["store"].filter("parsed_at is null").count() == 0

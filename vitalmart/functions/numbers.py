@@ -34,7 +34,7 @@ def interval_minutes_rounded(start: Column, end: Column) -> Column:
 def interval_minutes_truncated(start: Column, end: Column) -> Column:
     """Seconds divided by 60, truncated toward zero."""
     micros = F.unix_micros(end) - F.unix_micros(start)
-    return (micros.cast("decimal(38,6)") / F.lit(60_000_000)).cast("int")
+    return ((micros - micros % 60_000_000) / 60_000_000).cast("int")
 
 
 def kilojoules_to_kcal(kj: Column) -> Column:

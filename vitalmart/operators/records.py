@@ -154,7 +154,7 @@ def typed_records(records: DataFrame, resource: str) -> DataFrame:
     step = rows.select(
         "seq", "batch_id", "fetched_at", "account_id", payload.alias("raw"),
         F.json_object_keys(payload).isNotNull().alias("is_object"),
-        F.from_json(payload, typed_schema(fields)).alias("_typed"),
+        F.from_json(payload, typed_schema(fields), {"allowNonNumericNumbers": "false"}).alias("_typed"),
         F.from_json(payload, text_schema(fields)).alias("_text"),
         *([non_empty_object_text(F.get_json_object(payload, "$.score")).alias("score")]
           if resource in HAS_SCORE else []))

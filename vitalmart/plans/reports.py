@@ -99,9 +99,10 @@ def report_feed_rows(report_obs: DataFrame, as_of: str) -> DataFrame:
 
 def ingest_reports(spark: SparkSession, store: DataFrame, files: DataFrame, observations: DataFrame | None,
                    tables: TableStore, folder: str = REPORT_FOLDER, patient_id: str | None = None,
-                   limit: int | None = 500, as_of: str = common.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+                   limit: int | None = None, as_of: str = common.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Store new files, extract the pending documents, upsert observations and stamp parsed ones.
 
+    ``limit`` takes only so many of the oldest pending documents; by default all are processed.
     ``patient_id``, when given, is used for scanned files that name no patient.
     Returns the new store, the produced observations and the next raw
     observations table.
@@ -131,7 +132,7 @@ def ingest_reports(spark: SparkSession, store: DataFrame, files: DataFrame, obse
 def job_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report job over the landing folder: store, pick 500 pending, extract, upsert, stamp."""
     tables = TableStore(spark, label="report-job")
-    out = ingest_reports(spark, _store(spark, folder), _files(spark, folder), None, tables)
+    out = ingest_reports(spark, _store(spark, folder), _files(spark, folder), None, tables, limit=500)
     return out["produced"].select("id", "patient_id", "value_num", "value_text", "unit", "reference_low",
                                   "reference_high", "abnormal_flag", "sha256")
 
