@@ -149,6 +149,6 @@ def judged(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass all rules, columns unchanged."""
-    rows = measures(docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "text"))
-    cutoffs = fit_cutoffs(stored(rows.drop("_row", "text"), "quality"), labels)
-    return judged(rows, cutoffs).filter("kept").select("_row.*")
+    # written once: a filter on the verdict would otherwise be pushed down and work out every count again
+    rows = stored(measures(docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "text")).drop("text"), "quality")
+    return judged(rows, fit_cutoffs(rows, labels)).filter("kept").select("_row.*")
