@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.llm.tables import stored
-from vitalmart.llm.texts import blob, flat_bytes, joined, map_batches, powers
+from vitalmart.llm.texts import blob, flat_bytes, joined, map_batches, mix, powers
 
 LENGTH = 100
 PIECE = 32
@@ -64,7 +64,7 @@ def runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         up, down = both
         cut = np.flatnonzero(np.append(True, up[1:] != up[:-1]))
         twice = (up & low7) != low7 - (down & low7)
-        found.append((up[cut] & ~low7, cut + lo, np.append(cut[1:], len(up)) + lo, np.logical_or.reduceat(twice, cut)))
+        found.append((mix(up[cut] & ~low7), cut + lo, np.append(cut[1:], len(up)) + lo, np.logical_or.reduceat(twice, cut)))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     return tuple(np.concatenate(x) for x in zip(*found))
