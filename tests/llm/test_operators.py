@@ -164,6 +164,16 @@ def test_likelihoods_match_counts(docs):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_context_helps_on_unseen_texts(spark):
+    """Texts in one of two made-up languages: a model that reads the context beats plain word counts."""
+    r = random.Random(8)
+    rows = [(i, " ".join(r.choice(["ka", "mo", "ti", "ru"] if i % 2 else ["bel", "dor", "fen", "gus"]) for _ in range(80)), i >= 900) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    model = language_model.train(table.filter("not held_out"), language_model.vocabulary())
+    base, score = language_model.scores(table, model).filter("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert base * 0.75 < score < 0
+
+
 def test_main_text():
     is_main = main_text.train_tree(main_text.LABELLED)
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy this now</div>

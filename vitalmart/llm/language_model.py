@@ -1,8 +1,12 @@
 """Language-model scores: a small causal self-attention model over subwords, beside exact word counts.
 
-The model is trained in numpy on a bounded sample of texts.  It predicts the class of the next subword, and
-a smoothed frequency gives the subword within its class.  Long texts are read in overlapping windows; each
-subword is scored once, with at least the overlap before it (but for the start of the text).
+The attention model is trained in numpy on a bounded sample of passages from all parts of the texts.  It predicts
+the class of the next subword; subwords with similar neighbours share a class.  Long texts are read in overlapping
+windows; each subword is scored once, with at least the overlap before it (but for the start of the text).
+
+A known word's probability is that of its first subword's class, times the word's share of all words of this class
+in the corpus.  A word that the training texts lack is spelled out: the share of words seen once, times the
+probability of each of its subwords.
 
 Word counts cover all training texts.  Each batch of documents keeps a sorted list of its distinct words.  The
 lists are cut into parts, counted part by part, and the totals go back to the batches, so a frequent word
@@ -24,8 +28,9 @@ from vitalmart.llm.tables import stored
 from vitalmart.llm.texts import LOWER, blob, flat_bytes, joined, map_batches, span_hashes, word_bounds
 
 WINDOW, OVERLAP, WIDTH, CLASSES = 32, 8, 16, 32
-SAMPLE = 2_000
-STEPS = 250
+PASSAGES, PASSAGE_CHARS = 4_000, 2_000
+LARGE = np.float32(60)  # keeps exponentials finite
+STEPS = 400
 END = np.uint64(0xA0761D6478BD642F)
 PART_BYTES = 32 << 20
 PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
@@ -53,7 +58,7 @@ class Subwords:
 
 
 def sequences(column: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and subword ids of each text, an end after each, and where each text's begin."""
+    """Word hashes, where each text's begin, subword ids, and where each word's begin (an end follows each text)."""
     data, offsets = flat_bytes(column)
     starts, ends, first = word_bounds(data, offsets)
     hashes = span_hashes(data, starts, ends)
@@ -67,7 +72,7 @@ def sequences(column: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndar
     long = sizes[order]
     ends_at = np.cumsum(long)
     flat = np.repeat(begin[order] - ends_at + long, long) + np.arange(ends_at[-1] if len(long) else 0)
-    return np.insert(hashes, first[1:], END), bounds, ids[flat], np.append(0, ends_at)[bounds]
+    return np.insert(hashes, first[1:], END), bounds, ids[flat], np.append(0, ends_at)
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +96,22 @@ class Attention:
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
     def forward(self, ids: np.ndarray) -> tuple:
-        p = self.p
+        """Layer values, attention weights before scaling with their sums, class scores and the logarithm of their sum."""
+        p, flat = self.p, (-1, WIDTH)
         x = p["embed"][ids] + p["place"]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + self.mask
-        a = np.exp(a - a.max(-1, keepdims=True))
-        a /= a.sum(-1, keepdims=True)
-        h = a @ v
-        z = h @ p["out"] + x @ p["skip"] + p["bias"]
-        z -= z.max(-1, keepdims=True)
-        return x, q, k, v, a, h, z - np.log(np.exp(z).sum(-1, keepdims=True))
+        q, k, v, skip = np.split(x.reshape(flat) @ np.hstack([p[n] for n in ("query", "key", "value", "skip")]),
+                                 [WIDTH, 2 * WIDTH, 3 * WIDTH], 1)
+        q, k, v = (q * np.float32(WIDTH**-0.5)).reshape(x.shape), k.reshape(x.shape), v.reshape(x.shape)
+        a = q @ k.transpose(0, 2, 1)
+        a += self.mask
+        np.exp(np.minimum(a, LARGE, out=a), out=a)
+        total = (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*ids.shape, 1)
+        h = a @ v / total
+        z = h.reshape(flat) @ p["out"] + skip
+        z += p["bias"]
+        np.minimum(z, LARGE, out=z)
+        norm = np.log(np.exp(z) @ np.ones(CLASSES, np.float32))
+        return x, q, k, v, a, total, h, z.reshape(*ids.shape, CLASSES), norm.reshape(ids.shape)
 
     def fit(self, ids: np.ndarray, wanted: np.ndarray, seed: int = 6) -> None:
         """Adam on the log-likelihood of the next class; ``wanted`` is -1 where nothing is predicted."""
@@ -108,15 +119,16 @@ class Attention:
         m, s = ({n: np.zeros_like(x) for n, x in p.items()} for _ in "ms")
         for t in range(1, STEPS + 1 if len(ids) else 1):
             pick = r.integers(0, len(ids), 128)
-            x, q, k, v, a, h, logs = self.forward(ids[pick])
+            x, q, k, v, a, total, h, z, norm = self.forward(ids[pick])
+            a /= total
             goal = wanted[pick]
-            d = np.exp(logs)
+            d = np.exp(z - norm[..., None])
             np.put_along_axis(d, np.maximum(goal, 0)[..., None], np.take_along_axis(d, np.maximum(goal, 0)[..., None], 2) - 1, 2)
             d *= (goal >= 0)[..., None] / np.float32(max(1, (goal >= 0).sum()))
             dh = d @ p["out"].T
             da = dh @ v.transpose(0, 2, 1)
-            ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-            dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
+            ds = a * (da - (da * a).sum(-1, keepdims=True))
+            dq, dk, dv = ds @ k * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
             dx = dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T + d @ p["skip"].T
             over = lambda left, right: np.tensordot(left, right, ([0, 1], [0, 1]))
             g = {"place": dx.sum(0), "query": over(x, dq), "key": over(x, dk), "value": over(x, dv), "out": over(h, d),
@@ -128,50 +140,68 @@ class Attention:
                 p[n] -= (0.02 * m[n] / (1 - 0.9**t) / (np.sqrt(s[n] / (1 - 0.99**t)) + 1e-7)).astype(np.float32)
 
 
+def neighbour_classes(ids: np.ndarray, count: np.ndarray, rounds: int = 10, seed: int = 7) -> np.ndarray:
+    """A class for each subword: k-means on random projections of the subwords that stand within four places."""
+    r = np.random.default_rng(seed)
+    random = r.normal(size=(len(count), 24)) / np.sqrt(count)[:, None]
+    sums = np.vstack([np.zeros(24), np.cumsum(random[ids], 0)])
+    at = np.arange(len(ids))
+    around = sums[np.minimum(at + 5, len(ids))] - sums[np.maximum(at - 4, 0)] - random[ids]
+    near = np.stack([np.bincount(ids, x, len(count)) for x in around.T], 1)
+    near = near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-9)
+    centres = near[np.argsort(-count, kind="stable")[:CLASSES]]
+    for _ in range(rounds):
+        group = np.argmax(near @ centres.T, 1)
+        centres = np.stack([np.bincount(group, x * count, CLASSES) for x in near.T], 1)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
+    return group
+
+
 class Model:
     def __init__(self, texts: list[str], subwords: Subwords):
         self.subwords = subwords
-        ids, bounds = sequences(pa.array(texts, pa.string()), subwords)[2:]
+        _, bounds, ids, at = sequences(pa.array(texts, pa.string()), subwords)
         count = np.bincount(ids, minlength=subwords.size) + 0.05
-        order = np.argsort(-count)
-        share = np.cumsum(count[order]) / count.sum()
-        self.group = np.empty(subwords.size, np.int64)
-        self.group[order] = np.minimum((share * CLASSES).astype(int), CLASSES - 1)
+        self.group = neighbour_classes(ids, count)
         self.within = np.log(count / np.bincount(self.group, count, CLASSES)[self.group]).astype(np.float32)
         self.net = Attention(subwords.size)
-        before, goal, _ = self.inputs(ids, *windows(bounds), bounds)
+        before, goal, _, _ = self.inputs(ids, *windows(at[bounds]), at[bounds])
         self.net.fit(before, np.where(goal >= 0, self.group[goal], -1))
 
     def inputs(self, ids: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> tuple:
-        """Ids before each place (the last embedding row before a text's first), ids there, and which places count."""
+        """Ids before each place (the last embedding row before a text's first), ids there, which places count, and places."""
         at = start[:, None] + np.arange(WINDOW)
         head = np.isin(start, bounds[:-1])
         before = ids[np.clip(at - 1, 0, len(ids) - 1)]
         before[head, 0] = self.subwords.size
         inside = at < end[:, None]
         counts = inside & (head[:, None] | (np.arange(WINDOW) >= OVERLAP))
-        return before, np.where(inside, ids[np.minimum(at, len(ids) - 1)], -1), counts
+        return before, np.where(inside, ids[np.minimum(at, len(ids) - 1)], -1), counts, at
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
+        """Log-probability of the class of each subword, given those before it in its text."""
         start, end = windows(bounds)
-        out = np.zeros(len(bounds) - 1)
+        out = np.zeros(len(ids), np.float32)
         for lo in range(0, len(start), 512):
-            s = start[lo:lo + 512]
-            before, goal, counts = self.inputs(ids, s, end[lo:lo + 512], bounds)
-            logs = self.net.forward(before)[-1]
-            goal = np.maximum(goal, 0)
-            value = np.take_along_axis(logs, self.group[goal][..., None], 2)[..., 0] + self.within[goal]
-            np.add.at(out, np.searchsorted(bounds, s, side="right") - 1, np.where(counts, value, 0).sum(1))
-        return out / np.log(10)
+            before, goal, counts, at = self.inputs(ids, start[lo:lo + 512], end[lo:lo + 512], bounds)
+            z, norm = self.net.forward(before)[-2:]
+            out[at[counts]] = z[counts, self.group[goal[counts]]] - norm[counts]
+        return out
 
 
-def train(docs: DataFrame, subwords: Subwords, most: int = SAMPLE) -> Model:
-    """Fit the model on about ``most`` texts, chosen by hash; counts elsewhere cover all texts."""
-    share = min(1.0, most / max(docs.count(), 1))
-    picked = docs.filter((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))) & F.col("text").isNotNull())
-    # a long text adds no more than its first few thousand characters to this bounded sample
-    return Model([r[0] for r in picked.select(F.substring("text", 1, 4000)).collect()], subwords)
+def train(docs: DataFrame, subwords: Subwords, most: int = PASSAGES) -> Model:
+    """Fit the model on about ``most`` passages, chosen by hash from every part of every text.
+
+    Only the network learns from this bounded sample; the counts that scores rest on cover all texts.
+    """
+    pieces = F.ceil(F.length("text") / PASSAGE_CHARS)
+    share = min(1.0, most / max(docs.agg(F.sum(pieces)).first()[0] or 0, 1))
+    places = docs.filter(F.length("text") > 0).select("doc_id", "text", F.filter(
+        F.sequence(F.lit(0), (pieces - 1).cast("int")),
+        lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(1 << 30)) < int(share * (1 << 30))).alias("at"))
+    picked = places.filter(F.size("at") > 0).select(F.explode(F.transform(
+        "at", lambda k: F.substring(F.col("text"), k * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS)))))
+    return Model([r[0] for r in picked.collect()], subwords)
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -184,18 +214,22 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     bits = min(20, max(3, int(np.ceil(np.log2(max(1, total / PART_BYTES))))))
 
     def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, bounds, ids, spans = sequences(batch.column("text"), model.subwords)
+        words, bounds, ids, at = sequences(batch.column("text"), model.subwords)
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         distinct, own = np.unique(words, return_inverse=True)
-        counts = np.bincount(own, np.repeat(~held, np.diff(bounds)), len(distinct)).astype(np.uint32)
+        learned = np.repeat(~held, np.diff(bounds))
+        counts = np.bincount(own, learned, len(distinct)).astype(np.uint32)
+        group, logs = model.group[ids[at[:-1]]], model.score(ids, at[bounds])
+        spelled = np.add.reduceat(logs + model.within[ids], at[:-1])
         name, ids64 = uuid.uuid4().int >> 65, batch.column("doc_id").cast(pa.int64())
         missing = np.array(ids64.is_null())
         rows = [(-1, name, blob(own.astype(np.uint32)), blob(np.diff(bounds)), blob(ids64.fill_null(0).to_numpy()),
-                 blob(held + 2 * missing.astype(np.uint8)), blob(model.score(ids, spans)))]
+                 blob(held + 2 * missing.astype(np.uint8)), blob(group.astype(np.uint8)), blob(logs[at[:-1]]), blob(spelled),
+                 np.bincount(group, learned, CLASSES).astype(np.int64))]
         cuts = np.searchsorted(distinct >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), b"", b"", b"") for p in range(1 << bits)]
-        kinds = [pa.int64()] * 2 + [pa.binary()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", *"abcde"])
+        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), *[b""] * 5, None) for p in range(1 << bits)]
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 7 + [pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", *"abcdefg", "classes"])
 
     def counted(table: pa.Table) -> pa.Table:
         words, counts = joined(table.column("a"), np.uint64), joined(table.column("b"), np.uint32)
@@ -203,30 +237,36 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
         sums = np.bincount(own, counts, len(distinct))
         cuts = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in table.column("a"))])
         back = [blob(sums[own[i:j]]) for i, j in zip(cuts[:-1], cuts[1:])]
-        first = np.zeros((len(back), 2))
-        first[0] = sums.sum(), (sums > 0).sum()
+        first = np.zeros((len(back), 3))
+        first[0] = sums.sum(), (sums > 0).sum(), (sums == 1).sum()
         return pa.table({"part": table.column("part"), "batch": table.column("batch"), "a": pa.array(back, pa.binary()),
-                         "n": first[:, 0].astype(np.int64), "v": first[:, 1].astype(np.int64)})
+                         "n": first[:, 0].astype(np.int64), "v": first[:, 1].astype(np.int64), "once": first[:, 2].astype(np.int64)})
 
     rows = stored(map_batches(docs.select("doc_id", "text", "held_out"), packed,
-                              "part long, batch long, a binary, b binary, c binary, d binary, e binary"), "word-lists")
+                              f"part long, batch long, {', '.join(f'{c} binary' for c in 'abcdefg')}, classes array<long>"), "word-lists")
     totals = stored(rows.filter("part >= 0").select("part", "batch", "a", "b").groupBy("part").applyInArrow(
-        counted, "part long, batch long, a binary, n long, v long"), "word-counts")
-    n, v = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+        counted, "part long, batch long, a binary, n long, v long, once long"), "word-counts")
+    n, v, once = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v", "once")]).first()
+    in_class = np.zeros(CLASSES)
+    for k, size in rows.filter("part < 0").select(F.posexplode("classes")).groupBy("pos").agg(F.sum("col")).collect():
+        in_class[k] = size
+    new = (once + 0.5) / (n + 1)
 
     def summed(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        own, sizes, ids, flags, score = (joined(table.column(c).slice(0, 1), k) for c, k in zip(
-            "abcde", (np.uint32, np.int64, np.int64, np.uint8, np.float64)))
+        own, sizes, ids, flags, group, start, spelled = (joined(table.column(c).slice(0, 1), k) for c, k in zip(
+            "abcdefg", (np.uint32, np.int64, np.int64, np.uint8, np.uint8, np.float32, np.float32)))
         count = joined(table.column("a").slice(1), np.float64)[own]
         at = np.cumsum(sizes) - sizes
         value = np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
+        known = np.log1p(-new) + start + np.log(np.maximum(count, 1) / np.maximum(in_class, 1)[group])
+        score = np.add.reduceat(np.where(count > 0, known, np.log(new) + spelled), at) / np.log(10)
         return pa.table([pa.array(ids, mask=flags >= 2), pa.array(flags % 2 == 1), pa.array(sizes), pa.array(np.add.reduceat((count > 0).astype(np.int64), at)),
                          pa.array(np.full(len(ids), n)), pa.array(np.add.reduceat(value, at)), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    back = totals.select("part", "batch", "a", *[F.lit(None).cast("binary").alias(c) for c in "bcde"])
-    return rows.filter("part < 0").union(back).groupBy("batch").applyInArrow(
+    back = totals.select("part", "batch", "a", *[F.lit(None).cast("binary").alias(c) for c in "bcdefg"])
+    return rows.filter("part < 0").drop("classes").union(back).groupBy("batch").applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
