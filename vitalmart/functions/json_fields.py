@@ -118,18 +118,6 @@ def typed_value(doc: Column, field: Field) -> Column:
     return finish_value(json_kind(doc, field.path), raw_read(doc, field), field)
 
 
-def problem_of(kind: Column, value: Column, field: Field) -> Column:
-    """Quarantine reason from a field's JSON kind and its typed value, or NULL."""
-    present = kind.isNotNull() & (kind != "VOID")
-    if field.kind == "time":
-        bad = F.when(present & value.isNull(), F.lit(f"bad_time:{field.path}"))
-    else:
-        bad = F.when(present & value.isNull(), F.lit(f"bad_type:{field.path}"))
-    if field.required:
-        return F.when(~present, F.lit(f"missing:{field.path}")).otherwise(bad)
-    return bad
-
-
 def field_problem(doc: Column, field: Field) -> Column:
     """A quarantine reason for the field (``missing:``, ``bad_type:``, ``bad_time:``) or NULL."""
     kind = json_kind(doc, field.path)
@@ -180,9 +168,31 @@ def typed_schema(fields: list[Field]) -> T.StructType:
     return _nested_schema(fields, lambda f: _SPARK_TYPE[f.kind])
 
 
-def text_schema(fields: list[Field]) -> T.StructType:
-    """The same nested schema with text leaves: non-NULL exactly when the key holds a non-null value."""
-    return _nested_schema(fields, lambda f: T.StringType())
+_TEXT_KINDS = ("string", "uuid", "time")
+
+
+def presence_schema(fields: list[Field]) -> T.StructType:
+    """The same nested schema with leaves that tell what a key holds: text fields as VARIANT, others as text."""
+    return _nested_schema(fields, lambda f: T.VariantType() if f.kind in _TEXT_KINDS else T.StringType())
+
+
+def strict_objects(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text as an array that holds its one object; the array is NULL, empty or longer for anything else.
+
+    Inside the brackets, single quotes and text after the object make the JSON malformed.
+    """
+    return F.from_json(F.when(F.rtrim(text).endswith("}"), F.concat(F.lit("["), text, F.lit("]"))), T.ArrayType(schema),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def is_present_leaf(leaf: Column, field: Field) -> Column:
+    """Whether a key holds a value other than JSON null, from its leaf in the presence schema."""
+    return leaf.isNotNull() & ~F.is_variant_null(leaf) if field.kind in _TEXT_KINDS else leaf.isNotNull()
+
+
+def checked_text(value: Column, leaf: Column, field: Field) -> Column:
+    """``value``, but NULL where a text field holds another JSON kind."""
+    return F.when(F.schema_of_variant(leaf) == "STRING", value) if field.kind in _TEXT_KINDS else value
 
 
 def finish_typed(value: Column, field: Field) -> Column:

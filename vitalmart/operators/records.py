@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.json_fields import (
     Field,
+    checked_text,
     finish_typed,
+    is_present_leaf,
     non_empty_object_text,
+    presence_schema,
     problem_from_presence,
     sorted_reasons,
-    text_schema,
+    strict_objects,
     typed_schema,
 )
 
@@ -145,24 +148,28 @@ def typed_records(records: DataFrame, resource: str) -> DataFrame:
     tells whether the payload is a JSON object; rows that are not carry the sole
     reason ``bad_json`` and NULL values.  The payload is parsed twice in one
     pass: once with each field in its Spark type (a wrongly typed value parses
-    to NULL) and once with text leaves (non-NULL exactly when the key holds a
-    value), so a field is flagged when it is present but does not read.
+    to NULL) and once with leaves that tell whether the key holds a value and, for
+    text fields, its JSON kind.  A field is flagged when it is present but does not
+    read.  A ``score`` that is no object is flagged too.
     """
     fields = FIELDS[resource]
     rows = records.filter(F.col("resource") == resource)
     payload = F.col("payload")
     step = rows.select(
         "seq", "batch_id", "fetched_at", "account_id", payload.alias("raw"),
-        F.json_object_keys(payload).isNotNull().alias("is_object"),
-        F.from_json(payload, typed_schema(fields), {"allowNonNumericNumbers": "false"}).alias("_typed"),
-        F.from_json(payload, text_schema(fields)).alias("_text"),
-        *([non_empty_object_text(F.get_json_object(payload, "$.score")).alias("score")]
-          if resource in HAS_SCORE else []))
-    values = {f.name: finish_typed(F.col(f"_typed.{f.path}"), f) for f in fields}
-    problems = [problem_from_presence(F.col(f"_text.{f.path}").isNotNull(), values[f.name], f) for f in fields]
+        strict_objects(payload, typed_schema(fields)).alias("_typed"),
+        strict_objects(payload, presence_schema(fields)).alias("_held"),
+        *([F.get_json_object(payload, "$.score").alias("_score")] if resource in HAS_SCORE else []))
+    step = step.select("*", F.get("_typed", F.lit(0)).alias("_value"), F.get("_held", F.lit(0)).alias("_leaf"),
+                       F.coalesce((F.size("_held") == 1) & F.get("_held", F.lit(0)).isNotNull(), F.lit(False)).alias("is_object"))
+    leaves = {f.name: F.col(f"_leaf.{f.path}") for f in fields}
+    values = {f.name: finish_typed(checked_text(F.col(f"_value.{f.path}"), leaves[f.name], f), f) for f in fields}
+    problems = [problem_from_presence(is_present_leaf(leaves[f.name], f), values[f.name], f) for f in fields]
+    if resource in HAS_SCORE:
+        problems.append(F.when(~F.ltrim("_score").startswith("{"), F.lit("bad_type:score")))
     cols: list[Column] = [F.col(c) for c in ("seq", "batch_id", "fetched_at", "account_id")]
     for name in value_columns(resource):
-        cols.append(F.col("score") if name == "score" else values[name].alias(name))
+        cols.append(non_empty_object_text(F.col("_score")).alias("score") if name == "score" else values[name].alias(name))
     reasons = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(sorted_reasons(*problems))
     cols += [F.col("raw"), reasons.alias("reasons"), F.col("is_object")]
     # keep later filters on ``reasons`` from re-evaluating every field
