@@ -3,14 +3,18 @@
 Each write goes to a new version folder and is read back with its schema, so a
 job never overwrites the files it is reading and a failed write leaves the last
 good version in place.  ``commit`` records which versions form the current state
-in one small manifest, so tables that must change together switch together.
+in one small manifest, so tables that must change together switch together.  A
+store opened on an existing folder starts from its latest manifest; versions that
+were written but never committed are ignored.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.session import new_run_dir
@@ -20,18 +24,31 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = "run"):
         self.spark = spark
         self.root = (root or new_run_dir(spark, label)).rstrip("/")
-        self._versions: dict[str, int] = {}
+        self._versions: dict[str, str] = {}
         self._commits = 0
+        if root:
+            self._open()
 
-    def path(self, name: str, version: int | None = None) -> str:
-        v = self._versions.get(name, 0) if version is None else version
-        return f"{self.root}/tables/{name}/v{v:05d}"
+    def _open(self) -> None:
+        """Take up the state of the latest manifest, if the folder has one."""
+        try:
+            manifests = self.spark.read.text(f"{self.root}/manifests/*").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        latest = max((json.loads(r[0]) for r in manifests), key=lambda m: m["commit"], default=None)
+        if latest:
+            self._commits, self._versions = latest["commit"], latest["versions"]
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}/{self._versions[name]}"
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               sort_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version of ``name`` and return it read back from storage."""
-        version = self._versions.get(name, 0) + 1
-        path = self.path(name, version)
+        version = f"v{self._commits + 1:05d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/tables/{name}/{version}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
@@ -46,6 +63,11 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_group(self, prefix: str, schema) -> DataFrame:
+        """All tables whose names start with ``prefix``, as one."""
+        paths = [self.path(n) for n in sorted(self._versions) if n.startswith(prefix)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def has(self, name: str) -> bool:
         return name in self._versions
 
@@ -58,8 +80,8 @@ class TableStore:
     def commit(self) -> str:
         """Record the current version of every table in a new manifest file."""
         self._commits += 1
-        manifest = json.dumps({"versions": self._versions}, sort_keys=True)
-        path = f"{self.root}/manifests/{self._commits:05d}.json"
+        manifest = json.dumps({"commit": self._commits, "versions": self._versions}, sort_keys=True)
+        path = f"{self.root}/manifests/{self._commits:05d}-{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode(
             "errorifexists").text(path)
         return path

@@ -37,7 +37,7 @@ def stream_wearable(spark: SparkSession, source_path: str, store: TableStore,
         tables = load_raw_tables(batch, current=current)
         for r, df in tables.items():
             store.write(RAW_TABLE_OF[r], df)
-        store.write(f"quarantine/epoch={epoch}", quarantine(batch))
+        store.write(f"quarantine/epoch={epoch}", quarantine(batch).dropDuplicates(["source", "seq"]))
         store.commit()
 
     query = (stream.writeStream.foreachBatch(upsert)
@@ -49,11 +49,16 @@ def stream_wearable(spark: SparkSession, source_path: str, store: TableStore,
 
 def stream_reports(spark: SparkSession, source_path: str, store_table: DataFrame, tables: TableStore,
                    folder: str = "landing/reports", as_of: str = "2025-07-22T01:00:00Z") -> DataFrame:
-    """Store each newly landed report once and extract its observations, per micro-batch."""
+    """Store each newly landed report once and extract its observations, per micro-batch.
+
+    ``store_table`` is the document store before the stream's first start; a restart goes on from ``tables``.
+    """
     from vitalmart.functions.times import utc_literal
 
     prepare(spark)
-    tables.write("lab_pdfs", store_table.select(*documents.STORE_COLUMNS))
+    if not tables.has("lab_pdfs"):
+        tables.write("lab_pdfs", store_table.select(*documents.STORE_COLUMNS))
+        tables.commit()
     stream = (spark.readStream.schema(schemas.REPORT_FILES).option("maxFilesPerTrigger", 1).parquet(source_path))
 
     def ingest(batch: DataFrame, epoch: int) -> None:
@@ -71,7 +76,8 @@ def stream_reports(spark: SparkSession, source_path: str, store_table: DataFrame
              .option("checkpointLocation", f"{tables.root}/checkpoints/reports")
              .trigger(availableNow=True).start())
     _drain(query)
-    return spark.read.parquet(f"{tables.root}/tables/report_observations")
+    schema = reports.report_observations(store_table.select(*documents.STORE_COLUMNS)).schema
+    return tables.read_group("report_observations/", schema)
 
 
 def stream_wearable_ingest(spark: SparkSession, folder: str) -> DataFrame:
