@@ -144,10 +144,12 @@ def neighbour_classes(ids: np.ndarray, count: np.ndarray, rounds: int = 10, seed
     """A class for each subword: k-means on random projections of the subwords that stand within four places."""
     r = np.random.default_rng(seed)
     random = r.normal(size=(len(count), 24)) / np.sqrt(count)[:, None]
-    sums = np.vstack([np.zeros(24), np.cumsum(random[ids], 0)])
     at = np.arange(len(ids))
-    around = sums[np.minimum(at + 5, len(ids))] - sums[np.maximum(at - 4, 0)] - random[ids]
-    near = np.stack([np.bincount(ids, x, len(count)) for x in around.T], 1)
+    low, high = np.maximum(at - 4, 0), np.minimum(at + 5, len(ids))
+    near = np.zeros(random.shape)
+    for k, values in enumerate(random.T):  # one column at a time, to save memory
+        sums = np.append(0, np.cumsum(values[ids]))
+        near[:, k] = np.bincount(ids, sums[high] - sums[low] - values[ids], len(count))
     near = near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-9)
     centres = near[np.argsort(-count, kind="stable")[:CLASSES]]
     for _ in range(rounds):
