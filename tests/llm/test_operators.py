@@ -174,6 +174,17 @@ def test_context_helps_on_unseen_texts(spark):
     assert base * 0.75 < score < 0
 
 
+def test_context_tells_single_words(spark):
+    """Made-up texts that repeat 200 words in a fixed order: each word but the first follows from the one before."""
+    subwords = language_model.vocabulary()
+    ring = [w[1:].decode() for w in subwords.ranks if re.fullmatch(rb" [a-z]{4,}", w)][:200]
+    rows = [(i, " ".join(ring[(i * 7 + k) % 200] for k in range(150)), i >= 900) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    model = language_model.train(table.filter("not held_out"), subwords)
+    score, n = language_model.scores(table, model).filter("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert -0.3 < score / n < 0
+
+
 def test_main_text():
     is_main = main_text.train_tree(main_text.LABELLED)
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy this now</div>

@@ -1,12 +1,9 @@
 """Language-model scores: a small causal self-attention model over subwords, beside exact word counts.
 
 The attention model is trained in numpy on a bounded sample of passages from all parts of the texts.  It predicts
-the class of the next subword; subwords with similar neighbours share a class.  Long texts are read in overlapping
-windows; each subword is scored once, with at least the overlap before it (but for the start of the text).
-
-A known word's probability is that of its first subword's class, times the word's share of all words of this class
-in the corpus.  A word that the training texts lack is spelled out: the share of words seen once, times the
-probability of each of its subwords.
+the class of the next subword, then the subword within its class, both from the context.  A text's score is the
+sum over all its subwords.  Long texts are read in overlapping windows; each subword is scored once, with at least
+the overlap before it (but for the start of the text).
 
 Word counts cover all training texts.  Each batch of documents keeps a sorted list of its distinct words.  The
 lists are cut into parts, counted part by part, and the totals go back to the batches, so a frequent word
@@ -18,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from vitalmart.llm.tables import stored
 from vitalmart.llm.texts import LOWER, blob, flat_bytes, joined, map_batches, span_hashes, word_bounds
 
-WINDOW, OVERLAP, WIDTH, CLASSES = 32, 8, 16, 32
+WINDOW, OVERLAP, WIDTH = 32, 8, 16
 PASSAGES, PASSAGE_CHARS = 4_000, 2_000
 LARGE = np.float32(60)  # keeps exponentials finite
 STEPS = 400
@@ -75,122 +73,148 @@ def sequences(column: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndar
     return np.insert(hashes, first[1:], END), bounds, ids[flat], np.append(0, ends_at)
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(bounds: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """First place of each window, and the end of its text."""
-    size, step = np.diff(bounds), WINDOW - OVERLAP
-    count = np.maximum(1, -(-(size - OVERLAP) // step))
+    size, step = np.diff(bounds), WINDOW - overlap
+    count = np.maximum(1, -(-(size - overlap) // step))
     k = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     return np.repeat(bounds[:-1], count) + k * step, np.repeat(bounds[1:], count)
 
 
-class Attention:
-    """One causal self-attention layer with position embeddings."""
+def chosen(weight: np.ndarray, seen: np.ndarray, own: np.ndarray, slopes: tuple | None = None) -> np.ndarray:
+    """Log-probability of row ``own`` of the weights for each row of ``seen``; ``slopes`` take the gradients of both."""
+    z = weight @ seen.T
+    z -= z.max(0)
+    at = own, np.arange(len(own))
+    picked = z[at]
+    np.exp(z, out=z)
+    total = z.sum(0)
+    if slopes:
+        z /= total
+        z[at] -= 1
+        slopes[0][:] = z @ seen
+        slopes[1][:] += z.T @ weight
+    return picked - np.log(total)
 
-    NAMES = ("embed", "place", "query", "key", "value", "out", "bias", "skip")
 
-    def __init__(self, size: int, seed: int = 5):
-        r = np.random.default_rng(seed)
-        shapes = {"embed": (size + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-                  "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,), "skip": (WIDTH, CLASSES)}
-        self.p = {n: (r.normal(size=s) * 0.2).astype(np.float32) for n, s in shapes.items()}
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+class Attention:
+    """One causal self-attention layer that predicts the class of the next subword, then the subword within it.
+
+    Subwords are numbered by falling frequency.  A class ends where its size times its share of all subwords
+    reaches one, which keeps the work for each prediction small.
+    """
 
-    def forward(self, ids: np.ndarray) -> tuple:
-        """Layer values, attention weights before scaling with their sums, class scores and the logarithm of their sum."""
-        p, flat = self.p, (-1, WIDTH)
+    def __init__(self, count: np.ndarray, seed: int = 5):
+        self.edges, mass = [0], 0.0
+        for i, share in enumerate(count / count.sum()):
+            mass += share
+            if (i + 1 - self.edges[-1]) * mass >= 1 or i == len(count) - 1:
+                self.edges.append(i + 1)
+                mass = 0.0
+        self.group = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+        self.shapes = {"embed": (len(count) + 2, WIDTH), "place": (WINDOW, WIDTH), "mix": (WIDTH, 3 * WIDTH),
+                       "classes": (len(self.edges) - 1, 2 * WIDTH + 1), "members": (len(count), 2 * WIDTH + 1)}
+        self.weights = np.zeros(sum(a * b for a, b in self.shapes.values()), np.float32)
+        p, r = self.named(self.weights), np.random.default_rng(seed)
+        for name in ("embed", "place", "mix"):
+            p[name][:] = r.normal(size=p[name].shape) * 0.2
+        in_class = np.bincount(self.group, count)
+        p["classes"][:, -1] = np.log(in_class / count.sum())
+        p["members"][:, -1] = np.log(count / in_class[self.group])
+
+    def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        cuts = np.cumsum([a * b for a, b in self.shapes.values()])[:-1]
+        return {n: x.reshape(s) for (n, s), x in zip(self.shapes.items(), np.split(flat, cuts))}
+
+    def read(self, p: dict[str, np.ndarray], ids: np.ndarray) -> tuple:
+        """Layer values, attention weights, and what each prediction sees: the attention's result, the input and a one."""
         x = p["embed"][ids] + p["place"]
-        q, k, v, skip = np.split(x.reshape(flat) @ np.hstack([p[n] for n in ("query", "key", "value", "skip")]),
-                                 [WIDTH, 2 * WIDTH, 3 * WIDTH], 1)
-        q, k, v = (q * np.float32(WIDTH**-0.5)).reshape(x.shape), k.reshape(x.shape), v.reshape(x.shape)
-        a = q @ k.transpose(0, 2, 1)
-        a += self.mask
+        q, k, v = (y.reshape(x.shape) for y in np.split(x.reshape(-1, WIDTH) @ p["mix"], 3, 1))
+        a = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
+        a += np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
         np.exp(np.minimum(a, LARGE, out=a), out=a)
-        total = (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*ids.shape, 1)
-        h = a @ v / total
-        z = h.reshape(flat) @ p["out"] + skip
-        z += p["bias"]
-        np.minimum(z, LARGE, out=z)
-        norm = np.log(np.exp(z) @ np.ones(CLASSES, np.float32))
-        return x, q, k, v, a, total, h, z.reshape(*ids.shape, CLASSES), norm.reshape(ids.shape)
-
-    def fit(self, ids: np.ndarray, wanted: np.ndarray, seed: int = 6) -> None:
-        """Adam on the log-likelihood of the next class; ``wanted`` is -1 where nothing is predicted."""
-        p, r = self.p, np.random.default_rng(seed)
-        m, s = ({n: np.zeros_like(x) for n, x in p.items()} for _ in "ms")
-        for t in range(1, STEPS + 1 if len(ids) else 1):
-            pick = r.integers(0, len(ids), 128)
-            x, q, k, v, a, total, h, z, norm = self.forward(ids[pick])
-            a /= total
-            goal = wanted[pick]
-            d = np.exp(z - norm[..., None])
-            np.put_along_axis(d, np.maximum(goal, 0)[..., None], np.take_along_axis(d, np.maximum(goal, 0)[..., None], 2) - 1, 2)
-            d *= (goal >= 0)[..., None] / np.float32(max(1, (goal >= 0).sum()))
-            dh = d @ p["out"].T
-            da = dh @ v.transpose(0, 2, 1)
-            ds = a * (da - (da * a).sum(-1, keepdims=True))
-            dq, dk, dv = ds @ k * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-            dx = dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T + d @ p["skip"].T
-            over = lambda left, right: np.tensordot(left, right, ([0, 1], [0, 1]))
-            g = {"place": dx.sum(0), "query": over(x, dq), "key": over(x, dk), "value": over(x, dv), "out": over(h, d),
-                 "bias": d.sum((0, 1)), "skip": over(x, d), "embed": np.zeros_like(p["embed"])}
-            np.add.at(g["embed"], ids[pick].ravel(), dx.reshape(-1, WIDTH))
-            for n in self.NAMES:
-                m[n] += 0.1 * (g[n] - m[n])
-                s[n] += 0.01 * (g[n] ** 2 - s[n])
-                p[n] -= (0.02 * m[n] / (1 - 0.9**t) / (np.sqrt(s[n] / (1 - 0.99**t)) + 1e-7)).astype(np.float32)
-
-
-def neighbour_classes(ids: np.ndarray, count: np.ndarray, rounds: int = 10, seed: int = 7) -> np.ndarray:
-    """A class for each subword: k-means on random projections of the subwords that stand within four places."""
-    r = np.random.default_rng(seed)
-    random = r.normal(size=(len(count), 24)) / np.sqrt(count)[:, None]
-    at = np.arange(len(ids))
-    low, high = np.maximum(at - 4, 0), np.minimum(at + 5, len(ids))
-    near = np.zeros(random.shape)
-    for k, values in enumerate(random.T):  # one column at a time, to save memory
-        sums = np.append(0, np.cumsum(values[ids]))
-        near[:, k] = np.bincount(ids, sums[high] - sums[low] - values[ids], len(count))
-    near = near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-9)
-    centres = near[np.argsort(-count, kind="stable")[:CLASSES]]
-    for _ in range(rounds):
-        group = np.argmax(near @ centres.T, 1)
-        centres = np.stack([np.bincount(group, x * count, CLASSES) for x in near.T], 1)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
-    return group
+        a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*ids.shape, 1)
+        return x, q, k, v, a, np.concatenate([a @ v, x, np.ones((*ids.shape, 1), np.float32)], 2)
+
+    def predict(self, p: dict[str, np.ndarray], seen: np.ndarray, goal: np.ndarray, g: dict | None = None) -> tuple:
+        """Log-probability of each wanted subword, and the gradient for ``seen`` if ``g`` takes those of the weights."""
+        order = np.argsort(self.group[goal], kind="stable")
+        seen, goal = seen[order], goal[order]
+        slope = np.zeros_like(seen)
+        logs = chosen(p["classes"], seen, self.group[goal], g and (g["classes"], slope))
+        cuts = np.searchsorted(self.group[goal], np.arange(len(self.edges)))
+        for c in np.flatnonzero(np.diff(cuts)):
+            i, j, lo, hi = cuts[c], cuts[c + 1], self.edges[c], self.edges[c + 1]
+            logs[i:j] += chosen(p["members"][lo:hi], seen[i:j], goal[i:j] - lo, g and (g["members"][lo:hi], slope[i:j]))
+        out, back = np.empty_like(logs), np.empty_like(slope)
+        out[order], back[order] = logs, slope
+        return out, back
+
+    def slopes(self, ids: np.ndarray) -> np.ndarray:
+        """Gradient of the mean negative log-likelihood; ``ids`` holds windows with the subword before each."""
+        p, flat = self.named(self.weights), np.zeros_like(self.weights)
+        g, before, goal = self.named(flat), ids[:, :-1], ids[:, 1:]
+        x, q, k, v, a, seen = self.read(p, before)
+        wanted, d = goal < len(self.group), np.zeros_like(seen)
+        d[wanted] = self.predict(p, seen[wanted], goal[wanted], g)[1]
+        dh, dx = d[..., :WIDTH], d[..., WIDTH:-1]
+        da = dh @ v.transpose(0, 2, 1)
+        ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
+        dmix = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh], 2).reshape(-1, 3 * WIDTH)
+        g["mix"][:] = x.reshape(-1, WIDTH).T @ dmix
+        dx = dx + (dmix @ p["mix"].T).reshape(x.shape)
+        g["place"][:] = dx.sum(0)
+        for column, values in zip(g["embed"].T, dx.reshape(-1, WIDTH).T):
+            column[:] = np.bincount(before.ravel(), values, len(column))
+        flat /= max(1, wanted.sum())
+        return flat
+
+    def fit(self, batches: Iterable[np.ndarray], rate: float) -> None:
+        """Adam, one step for each batch of windows; the first steps are shorter."""
+        m, s = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        for t, ids in enumerate(batches, 1):
+            g = self.slopes(ids)
+            m += np.float32(0.1) * (g - m)
+            s += np.float32(0.01) * (g * g - s)
+            step = np.float32(rate * min(1, t / 20) / (1 - 0.9**t))
+            self.weights -= step * m / (np.sqrt(s / np.float32(1 - 0.99**t)) + np.float32(1e-7))
 
 
 class Model:
-    def __init__(self, texts: list[str], subwords: Subwords):
+    """The network over the subwords that the training texts hold; all others share the place after them evenly."""
+
+    def __init__(self, subwords: Subwords, count: np.ndarray):
         self.subwords = subwords
-        _, bounds, ids, at = sequences(pa.array(texts, pa.string()), subwords)
-        count = np.bincount(ids, minlength=subwords.size) + 0.05
-        self.group = neighbour_classes(ids, count)
-        self.within = np.log(count / np.bincount(self.group, count, CLASSES)[self.group]).astype(np.float32)
-        self.net = Attention(subwords.size)
-        before, goal, _, _ = self.inputs(ids, *windows(at[bounds]), at[bounds])
-        self.net.fit(before, np.where(goal >= 0, self.group[goal], -1))
-
-    def inputs(self, ids: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> tuple:
-        """Ids before each place (the last embedding row before a text's first), ids there, which places count, and places."""
-        at = start[:, None] + np.arange(WINDOW)
-        head = np.isin(start, bounds[:-1])
-        before = ids[np.clip(at - 1, 0, len(ids) - 1)]
-        before[head, 0] = self.subwords.size
-        inside = at < end[:, None]
-        counts = inside & (head[:, None] | (np.arange(WINDOW) >= OVERLAP))
-        return before, np.where(inside, ids[np.minimum(at, len(ids) - 1)], -1), counts, at
+        known = np.argsort(-count, kind="stable")[:np.count_nonzero(count)]
+        self.index = np.full(subwords.size + 2, len(known))
+        self.index[known] = np.arange(len(known))
+        self.index[-2:] = len(known) + 1, len(known) + 2
+        self.new = -np.log(max(1, subwords.size - len(known)))
+        self.net = Attention(np.append(count[known], 0.5))
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log-probability of the class of each subword, given those before it in its text."""
-        start, end = windows(bounds)
-        out = np.zeros(len(ids), np.float32)
+        """Log-probability of each subword, given those before it in its text."""
+        start, end = windows(bounds, OVERLAP)
+        out, p = np.zeros(len(ids), np.float32), self.net.named(self.net.weights)
         for lo in range(0, len(start), 512):
-            before, goal, counts, at = self.inputs(ids, start[lo:lo + 512], end[lo:lo + 512], bounds)
-            z, norm = self.net.forward(before)[-2:]
-            out[at[counts]] = z[counts, self.group[goal[counts]]] - norm[counts]
+            first, last = start[lo:lo + 512], end[lo:lo + 512]
+            rows = self.index[cut(ids, first, last, bounds, self.subwords.size)]
+            at = first[:, None] + np.arange(WINDOW)
+            counts = (at < last[:, None]) & ((rows[:, :1] == self.index[-2]) | (np.arange(WINDOW) >= OVERLAP))
+            goal = rows[:, 1:][counts]
+            logs = self.net.predict(p, self.net.read(p, rows[:, :-1])[-1][counts], goal)[0]
+            out[at[counts]] = logs + np.where(goal == len(self.net.group) - 1, self.new, 0)
         return out
 
 
+def cut(ids: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Windows with the subword before each: ``size`` stands before a text, and one more after its end."""
+    at = start[:, None] + np.arange(-1, WINDOW)
+    rows = np.where(at < end[:, None], ids[np.clip(at, 0, len(ids) - 1)], size + 1)
+    rows[np.isin(start, bounds[:-1]), 0] = size
+    return rows
+
+
 def train(docs: DataFrame, subwords: Subwords, most: int = PASSAGES) -> Model:
     """Fit the model on about ``most`` passages, chosen by hash from every part of every text.
 
@@ -203,7 +227,11 @@ def train(docs: DataFrame, subwords: Subwords, most: int = PASSAGES) -> Model:
         lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(1 << 30)) < int(share * (1 << 30))).alias("at"))
     picked = places.filter(F.size("at") > 0).select(F.explode(F.transform(
         "at", lambda k: F.substring(F.col("text"), k * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS)))))
-    return Model([r[0] for r in picked.collect()], subwords)
+    _, bounds, ids, at = sequences(pa.array([r[0] for r in picked.collect()], pa.string()), subwords)
+    model, r = Model(subwords, np.bincount(ids, minlength=subwords.size)), np.random.default_rng(6)
+    rows = model.index[cut(ids, *windows(at[bounds], 0), at[bounds], subwords.size)]
+    model.net.fit((rows[r.integers(0, len(rows), 128)] for _ in range(STEPS if len(rows) else 0)), 0.02)
+    return model
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -221,17 +249,15 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
         distinct, own = np.unique(words, return_inverse=True)
         learned = np.repeat(~held, np.diff(bounds))
         counts = np.bincount(own, learned, len(distinct)).astype(np.uint32)
-        group, logs = model.group[ids[at[:-1]]], model.score(ids, at[bounds])
-        spelled = np.add.reduceat(logs + model.within[ids], at[:-1])
+        score = np.add.reduceat(model.score(ids, at[bounds]), at[bounds[:-1]], dtype=np.float64) / np.log(10)
         name, ids64 = uuid.uuid4().int >> 65, batch.column("doc_id").cast(pa.int64())
         missing = np.array(ids64.is_null())
         rows = [(-1, name, blob(own.astype(np.uint32)), blob(np.diff(bounds)), blob(ids64.fill_null(0).to_numpy()),
-                 blob(held + 2 * missing.astype(np.uint8)), blob(group.astype(np.uint8)), blob(logs[at[:-1]]), blob(spelled),
-                 np.bincount(group, learned, CLASSES).astype(np.int64))]
+                 blob(held + 2 * missing.astype(np.uint8)), blob(score))]
         cuts = np.searchsorted(distinct >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), *[b""] * 5, None) for p in range(1 << bits)]
-        kinds = [pa.int64()] * 2 + [pa.binary()] * 7 + [pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", *"abcdefg", "classes"])
+        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), *[b""] * 3) for p in range(1 << bits)]
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 5
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", *"abcde"])
 
     def counted(table: pa.Table) -> pa.Table:
         words, counts = joined(table.column("a"), np.uint64), joined(table.column("b"), np.uint32)
@@ -239,36 +265,30 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
         sums = np.bincount(own, counts, len(distinct))
         cuts = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in table.column("a"))])
         back = [blob(sums[own[i:j]]) for i, j in zip(cuts[:-1], cuts[1:])]
-        first = np.zeros((len(back), 3))
-        first[0] = sums.sum(), (sums > 0).sum(), (sums == 1).sum()
+        first = np.zeros((len(back), 2))
+        first[0] = sums.sum(), (sums > 0).sum()
         return pa.table({"part": table.column("part"), "batch": table.column("batch"), "a": pa.array(back, pa.binary()),
-                         "n": first[:, 0].astype(np.int64), "v": first[:, 1].astype(np.int64), "once": first[:, 2].astype(np.int64)})
+                         "n": first[:, 0].astype(np.int64), "v": first[:, 1].astype(np.int64)})
 
     rows = stored(map_batches(docs.select("doc_id", "text", "held_out"), packed,
-                              f"part long, batch long, {', '.join(f'{c} binary' for c in 'abcdefg')}, classes array<long>"), "word-lists")
+                              f"part long, batch long, {', '.join(f'{c} binary' for c in 'abcde')}"), "word-lists")
     totals = stored(rows.filter("part >= 0").select("part", "batch", "a", "b").groupBy("part").applyInArrow(
-        counted, "part long, batch long, a binary, n long, v long, once long"), "word-counts")
-    n, v, once = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v", "once")]).first()
-    in_class = np.zeros(CLASSES)
-    for k, size in rows.filter("part < 0").select(F.posexplode("classes")).groupBy("pos").agg(F.sum("col")).collect():
-        in_class[k] = size
-    new = (once + 0.5) / (n + 1)
+        counted, "part long, batch long, a binary, n long, v long"), "word-counts")
+    n, v = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in "nv"]).first()
 
     def summed(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        own, sizes, ids, flags, group, start, spelled = (joined(table.column(c).slice(0, 1), k) for c, k in zip(
-            "abcdefg", (np.uint32, np.int64, np.int64, np.uint8, np.uint8, np.float32, np.float32)))
+        own, sizes, ids, flags, score = (joined(table.column(c).slice(0, 1), k) for c, k in zip(
+            "abcde", (np.uint32, np.int64, np.int64, np.uint8, np.float64)))
         count = joined(table.column("a").slice(1), np.float64)[own]
         at = np.cumsum(sizes) - sizes
         value = np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
-        known = np.log1p(-new) + start + np.log(np.maximum(count, 1) / np.maximum(in_class, 1)[group])
-        score = np.add.reduceat(np.where(count > 0, known, np.log(new) + spelled), at) / np.log(10)
         return pa.table([pa.array(ids, mask=flags >= 2), pa.array(flags % 2 == 1), pa.array(sizes), pa.array(np.add.reduceat((count > 0).astype(np.int64), at)),
                          pa.array(np.full(len(ids), n)), pa.array(np.add.reduceat(value, at)), pa.array(score)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    back = totals.select("part", "batch", "a", *[F.lit(None).cast("binary").alias(c) for c in "bcdefg"])
-    return rows.filter("part < 0").drop("classes").union(back).groupBy("batch").applyInArrow(
+    back = totals.select("part", "batch", "a", *[F.lit(None).cast("binary").alias(c) for c in "bcde"])
+    return rows.filter("part < 0").union(back).groupBy("batch").applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
