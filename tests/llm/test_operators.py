@@ -185,6 +185,16 @@ def test_context_tells_single_words(spark):
     assert -0.3 < score / n < 0
 
 
+def test_language_model_reads_all_texts(spark):
+    """Made-up texts of one word each, all different: none may be left out."""
+    subwords = language_model.vocabulary()
+    kinds = [w[1:].decode() for w in subwords.ranks if re.fullmatch(rb" [a-z]{4,}", w)][:9000]
+    model = language_model.train(spark.createDataFrame(list(enumerate(kinds)), "doc_id long, text string"), subwords)
+    ids, _ = subwords.encode([w.encode() for w in kinds])
+    assert len(ids) == len(kinds) > 8000 and (model.index[ids] < len(kinds) + 1).all()
+    assert len(set(model.index[ids])) == len(kinds) and model.learned >= 2 * len(kinds)
+
+
 def test_main_text():
     is_main = main_text.train_tree(main_text.LABELLED)
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy this now</div>

@@ -1,9 +1,11 @@
 """Language-model scores: a small causal self-attention model over subwords, beside exact word counts.
 
-The attention model is trained in numpy on a bounded sample of passages from all parts of the texts.  It predicts
-the class of the next subword, then the subword within its class, both from the context.  A text's score is the
-sum over all its subwords.  Long texts are read in overlapping windows; each subword is scored once, with at least
-the overlap before it (but for the start of the text).
+The attention model predicts the class of the next subword, then the subword within its class, both from the
+context.  A text's score is the sum over all its subwords.  Long texts are read in overlapping windows; each subword
+is scored once, with at least the overlap before it (but for the start of the text).
+
+The model learns from all training texts, in rounds.  In each, the tasks train copies of the network in numpy on their
+share of the texts, and the mean of the copies goes into the next round.  Only weights and subword counts reach the driver.
 
 Word counts cover all training texts.  Each batch of documents keeps a sorted list of its distinct words.  The
 lists are cut into parts, counted part by part, and the totals go back to the batches, so a frequent word
@@ -13,9 +15,10 @@ is one entry for each batch.
 from __future__ import annotations
 
 import base64
+import copy
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,9 @@ from vitalmart.llm.tables import stored
 from vitalmart.llm.texts import LOWER, blob, flat_bytes, joined, map_batches, span_hashes, word_bounds
 
 WINDOW, OVERLAP, WIDTH = 32, 8, 16
-PASSAGES, PASSAGE_CHARS = 4_000, 2_000
+ROUNDS, BATCH, BLOCKS = 6, 256, 16
+LEAST, TASK = 128_000, 16_000  # windows to read in all, and in each task of a round
 LARGE = np.float32(60)  # keeps exponentials finite
-STEPS = 400
 END = np.uint64(0xA0761D6478BD642F)
 PART_BYTES = 32 << 20
 PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
@@ -43,6 +46,7 @@ class Subwords:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.size = max(self.ranks.values()) + 2
         self.key = hash((path, self.size))
+        self.kind = np.uint16 if self.size < (1 << 16) - 1 else np.uint32
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word (with a blank before it) end to end, and their number."""
@@ -191,6 +195,7 @@ class Model:
         self.index[-2:] = len(known) + 1, len(known) + 2
         self.new = -np.log(max(1, subwords.size - len(known)))
         self.net = Attention(np.append(count[known], 0.5))
+        self.learned = 0
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log-probability of each subword, given those before it in its text."""
@@ -215,22 +220,86 @@ def cut(ids: np.ndarray, start: np.ndarray, end: np.ndarray, bounds: np.ndarray,
     return rows
 
 
-def train(docs: DataFrame, subwords: Subwords, most: int = PASSAGES) -> Model:
-    """Fit the model on about ``most`` passages, chosen by hash from every part of every text.
+def passages(docs: DataFrame, subwords: Subwords) -> DataFrame:
+    """All texts cut into windows (``ids``), each subword wanted once, dealt evenly to the rounds of learning."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, bounds, ids, at = sequences(batch.column("text"), subwords)
+        start, end = windows(at[bounds], 0)
+        rows = np.concatenate([cut(ids, start[i:i + 8192], end[i:i + 8192], at[bounds], subwords.size).astype(subwords.kind)
+                               for i in range(0, len(start), 8192)])
+        places = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows[0].nbytes)
+        cells = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), pa.py_buffer(rows)])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows)) % ROUNDS), cells], names=["round", "ids"])
+
+    return map_batches(docs.select("text"), work, "round long, ids binary")
+
+
+def subword_counts(rows: DataFrame, subwords: Subwords) -> np.ndarray:
+    """How often each subword stands in the windows."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(subwords.size + 2, np.int64)
+        for batch in batches:
+            ids = joined(batch.column("ids"), subwords.kind).reshape(-1, WINDOW + 1)
+            count += np.bincount(ids[:, 1:].ravel(), minlength=len(count))
+        found = np.flatnonzero(count[:subwords.size])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count[found])], names=["subword", "n"])
+
+    count = np.zeros(subwords.size, np.int64)
+    for subword, n in rows.select("ids").mapInArrow(work, "subword long, n long").groupBy("subword").agg(F.sum("n")).collect():
+        count[subword] = n
+    return count
+
+
+def learn(rows: DataFrame, model: Model, repeats: int, rate: float) -> None:
+    """Each partition of the windows trains its own copy of the network; their mean, by subwords read, replaces it."""
+    kind = model.subwords.kind
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, r, read = copy.deepcopy(model.net), np.random.default_rng(6), 0
+
+        def steps() -> Iterator[np.ndarray]:
+            nonlocal read
+            for batch in batches:
+                ids = model.index[joined(batch.column("ids"), kind).reshape(-1, WINDOW + 1)]
+                read += int((ids[:, 1:] < len(net.group)).sum())
+                for _ in range(repeats if len(ids) else 0):
+                    yield from (ids[k] for k in np.array_split(r.permutation(len(ids)), -(-len(ids) // BATCH)))
+
+        net.fit(steps(), rate)
+        if read:
+            blocks = [blob(x) for x in np.array_split(net.weights, BLOCKS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int64()), pa.array([read] * BLOCKS, pa.int64()), pa.array(blocks, pa.binary())],
+                                             names=["block", "n", "weights"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        n, total = table.column("n").to_numpy(), 0
+        for share, cell in zip(n / n.sum(), table.column("weights")):
+            total = total + share * np.frombuffer(cell.as_buffer(), np.float32)
+        return pa.table({"block": table.column("block")[:1], "n": pa.array([n.sum()], pa.int64()),
+                         "weights": pa.array([blob(total.astype(np.float32))], pa.binary())})
+
+    schema = "block long, n long, weights binary"
+    got = sorted(rows.select("ids").mapInArrow(work, schema).groupBy("block").applyInArrow(mean, schema).collect())
+    if got:
+        model.net.weights = np.concatenate([np.frombuffer(x["weights"], np.float32) for x in got])
+        model.learned += got[0]["n"]
+
+
+def train(docs: DataFrame, subwords: Subwords) -> Model:
+    """Fit the model on all texts.
 
-    Only the network learns from this bounded sample; the counts that scores rest on cover all texts.
+    Each round takes its share of the windows, so the network reads every text.  It reads small inputs several times.
     """
-    pieces = F.ceil(F.length("text") / PASSAGE_CHARS)
-    share = min(1.0, most / max(docs.agg(F.sum(pieces)).first()[0] or 0, 1))
-    places = docs.filter(F.length("text") > 0).select("doc_id", "text", F.filter(
-        F.sequence(F.lit(0), (pieces - 1).cast("int")),
-        lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(1 << 30)) < int(share * (1 << 30))).alias("at"))
-    picked = places.filter(F.size("at") > 0).select(F.explode(F.transform(
-        "at", lambda k: F.substring(F.col("text"), k * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS)))))
-    _, bounds, ids, at = sequences(pa.array([r[0] for r in picked.collect()], pa.string()), subwords)
-    model, r = Model(subwords, np.bincount(ids, minlength=subwords.size)), np.random.default_rng(6)
-    rows = model.index[cut(ids, *windows(at[bounds], 0), at[bounds], subwords.size)]
-    model.net.fit((rows[r.integers(0, len(rows), 128)] for _ in range(STEPS if len(rows) else 0)), 0.02)
+    rows = stored(passages(docs, subwords), "passages")
+    model, total = Model(subwords, subword_counts(rows, subwords)), rows.count()
+    times = max(1, -(-LEAST // max(total, 1)))
+    shares, repeats = min(times, ROUNDS), -(-times // ROUNDS)
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + total * shares * repeats // ROUNDS // TASK)
+    for k in range(ROUNDS if total else 0):
+        due = rows.filter(F.pmod(F.col("round") - k, F.lit(ROUNDS)) < shares)
+        learn(due.repartition(tasks), model, repeats, 0.02 * (1 - k / ROUNDS))
     return model
 
 
