@@ -143,6 +143,19 @@ def test_benchmark_passages_with_edits(spark):
     assert got == {(i, i): (50, 0 if i % 2 else got[i, i][1]) for i in range(20)} and all(e <= 1 for _, e in got.values())
 
 
+def test_benchmark_passages_at_their_edit_limit(spark):
+    """Made-up passages, each with as many random edits as its length allows."""
+    r, items, rows = random.Random(3), [(i, prose(300 + i, 40).replace("é", "e")) for i in range(400)], []
+    for i, text in items:
+        letters = list(text)
+        for _ in range((40 - 2 - 1) // 4):
+            k = r.randrange(len(letters))
+            letters[k:k + r.randrange(2)] = r.choice(["", "x", "y"])
+        rows.append((i, f"{prose(i, 20)} {''.join(letters)} {prose(i + 50, 20)}"))
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.filter("doc_id = item_id").count() >= 0.99 * len(items)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, prose(i, 40) + (" you idiot scum" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(1500)]
     table = spark.createDataFrame([*rows, (9000, None, None)], "doc_id long, text string, toxic int")

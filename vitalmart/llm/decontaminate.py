@@ -19,7 +19,7 @@ from vitalmart.llm.texts import flat_bytes, map_batches, mix, span_hashes, word_
 
 KEYS = 24
 PLACES = 8
-WALKS = 2
+WALKS = 8
 BLOCK_CHARS = 64 << 20
 SCHEMA = "doc_id long, item_id long, first_word long, edits long"
 
