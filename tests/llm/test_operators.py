@@ -134,6 +134,15 @@ def test_licenses(spark):
     assert got[2]["labels"] == "cc-by,cc-by-nc" and got[3]["labels"] == "" and got[4]["n_words"] == 0 and got[4]["first_word"] is None
 
 
+def test_licenses_with_other_wording(spark):
+    """Made-up notices: one broken between two words, and wording that only the caller knows."""
+    texts = ["This is free and unencumbered software released into the public\n  domain.", "All rights reserved.", "Do as you (really) like with it"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.scan(table).collect()} == {0: "public-domain", 1: "", 2: ""}
+    got = licenses.scan(table, {"all rights reserved": "closed"}, {"free": ["do as you <2> like (with it)"]}).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == {0: "", 1: "closed", 2: "free"}
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [(i, prose(100 + i, 40)) for i in range(20)] + [(99, None), (98, "two words")]
     rows = [(i, f"{prose(i, 50)} {re.sub('[a-z]', lambda m: m[0].upper(), t) if i % 2 else t[:60] + 'x' + t[61:]} {prose(i + 50, 5)}") for i, t in items[:20]]

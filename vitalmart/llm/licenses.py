@@ -52,7 +52,6 @@ TEMPLATES = {
 }
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_HINT = re.compile(rb"licen[sc]e|permi|redistribut|public domain|cc[^0-9a-z\x80-\xff]+by")
 
 
 class Template:
@@ -102,6 +101,15 @@ class Template:
         return False
 
 
+def hint(phrases: dict[str, str], templates: dict[str, list[str]]) -> re.Pattern[bytes]:
+    """Finds at least one word in each text that has a phrase or template: the longest that each of them needs."""
+    needed = [p.encode().split() for p in phrases]
+    needed += [re.sub(r"\([^)]*\)|<\d+>", " ", t).encode().split() for texts in templates.values() for t in texts]
+    longest = sorted({max(words, key=len, default=b"") for words in needed})
+    return re.compile(b"|".join(longest) if b"" in longest else
+                      rb"(?<![0-9a-z\x80-\xff])(?:" + b"|".join(longest) + rb")(?![0-9a-z\x80-\xff])")
+
+
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Labels of each text, with the places of plain names.
 
@@ -112,6 +120,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
     names = [(re.compile(rb"(?<![0-9a-z\x80-\xff])" + gap.join(p.encode().split()) + rb"(?![0-9a-z\x80-\xff])"), label)
              for p, label in phrases.items()]
     compiled = [(Template(t), label) for label, texts in templates.items() for t in texts]
+    likely = hint(phrases, templates)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(batch.column("text"))
@@ -121,7 +130,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
         for i in range(batch.num_rows):
             text = data[offsets[i]:offsets[i + 1]].tobytes()
             places, base, labels = [], set(), set()
-            if _HINT.search(text):
+            if likely.search(text):
                 for pattern, label in names:
                     for m in pattern.finditer(text):
                         places.append(int(np.searchsorted(starts, offsets[i] + m.start()) - first[i]))
