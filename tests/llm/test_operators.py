@@ -225,6 +225,14 @@ def test_main_text():
     assert main_text.main_text(None, is_main) == main_text.main_text("<p", is_main) == ""
 
 
+def test_main_text_inside_wrappers():
+    """Made-up pages whose whole content stands in a part named after a sidebar, or in a form."""
+    is_main, long = main_text.train_tree(main_text.LABELLED), prose(1, 170)
+    page = "<div class='content with-sidebar'><ul><li><a href=/>Home</a></ul><article><p>The story.<div class=comments><article>No!</article></div></article></div>"
+    assert main_text.main_text(page, is_main) == "The story."
+    assert main_text.main_text(f"<form><p><a href=/>Home</a><p>{long}<p>Send</form>", is_main) == long
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -33,6 +33,8 @@ LABELLED = [
     (0, 0, 40, 0.0, 6, 0.0, 55, 0.0, 1), (0, 0, 90, 0.1, 30, 0.0, 3, 0.0, 1), (0, 0, 25, 0.0, 3, 1.0, 60, 0.0, 1),
     (0, 0, 6, 0.0, 2, 1.0, 80, 0.0, 1), (0, 0, 3, 0.0, 60, 0.0, 45, 0.0, 1), (0, 0, 200, 0.0, 0, 0.0, 0, 0.0, 1),
     (0, 0, 18, 0.0, 40, 0.0, 20, 0.0, 1), (0, 0, 28, 0.2, 35, 0.1, 2, 1.0, 1), (0, 0, 22, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 1, 150, 0.0, 6, 0.0, 130, 0.0, 1), (0, 1, 220, 0.05, 140, 0.0, 3, 1.0, 1), (0, 1, 130, 0.0, 2, 1.0, 0, 0.0, 1),
+    (0, 1, 180, 0.0, 90, 0.1, 60, 0.0, 1), (0, 1, 160, 0.8, 3, 1.0, 4, 1.0, 0),
 ]
 
 _MARK = re.compile(
@@ -91,7 +93,8 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
         else:
             _, article, aside = open_parts[-1]
             words = {w for x in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", x.lower())}
-            aside = int(aside or name in _ASIDE or (name != "body" and bool(words & _ASIDE_WORDS))
+            # an article or main element starts anew inside a wrapper; an article within an article is a comment
+            aside = int((aside and (article or name not in ("article", "main"))) or name in _ASIDE or (name != "body" and bool(words & _ASIDE_WORDS))
                         or (not article and (name == "header" or "header" in words)))
             open_parts.append((name, int(article or name in ("article", "main")), aside))
     if at < len(page):
