@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.llm import (decontaminate, language_model, licenses, main_text, mixing, personal_data, quality, repeated_text,
-                           shingle_join, toxicity)
+from vitalmart.llm import (centroids, decontaminate, language_model, licenses, main_text, mixing, packing, personal_data, quality,
+                           repeated_text, shingle_join, toxicity)
 from vitalmart.llm.tables import stored, table
+from vitalmart.llm.vectors import integer_points
 
 
 def held_out(folds: int) -> Column:
@@ -27,11 +30,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.near_duplicates(table(spark, folder, "documents"))
 
 
+def _of_kind(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, IP addresses, cards and phone numbers in each document."""
     found = stored(personal_data.found(table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "spans")
     out = personal_data.detected(found, personal_data.classifier(found))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    counts = [_of_kind("base", kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return out.select("doc_id", *counts, F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
                       personal_data.written(F.concat("base", "more")).alias("spans"))
 
@@ -75,3 +82,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = stored(quality.measures(table(spark, folder, "documents").select("doc_id", "lang", "text")).drop("text"), "quality")
     return quality.judged(measured, quality.fit_cutoffs(measured, table(spark, folder, "labels"))).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with each vector's squared distance to its centroid."""
+    return centroids.clusters(integer_points(table(spark, folder, "embeddings").select("vec_id", "embedding"), 1024, 64))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of at most 2048 tokens."""
+    pieces = packing.packed(table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
