@@ -34,6 +34,7 @@ LEAST, TASK = 128_000, 16_000  # windows to read in all, and in each task of a r
 LARGE = np.float32(60)  # keeps exponentials finite
 END = np.uint64(0xA0761D6478BD642F)
 PART_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _encoders: dict[int, object] = {}
 
@@ -232,7 +233,7 @@ def passages(docs: DataFrame, subwords: Subwords) -> DataFrame:
         cells = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), pa.py_buffer(rows)])
         return pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows)) % ROUNDS), cells], names=["round", "ids"])
 
-    return map_batches(docs.select("text"), work, "round long, ids binary")
+    return map_batches(docs.select("text"), work, "round long, ids binary", BATCH_BYTES)
 
 
 def subword_counts(rows: DataFrame, subwords: Subwords) -> np.ndarray:
@@ -324,7 +325,8 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
         rows = [(-1, name, blob(own.astype(np.uint32)), blob(np.diff(bounds)), blob(ids64.fill_null(0).to_numpy()),
                  blob(held + 2 * missing.astype(np.uint8)), blob(score))]
         cuts = np.searchsorted(distinct >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), *[b""] * 3) for p in range(1 << bits)]
+        rows += [(p, name, blob(distinct[cuts[p]:cuts[p + 1]]), blob(counts[cuts[p]:cuts[p + 1]]), *[b""] * 3)
+                 for p in np.flatnonzero(np.diff(cuts)).tolist()]
         kinds = [pa.int64()] * 2 + [pa.binary()] * 5
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", *"abcde"])
 
@@ -340,7 +342,7 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
                          "n": first[:, 0].astype(np.int64), "v": first[:, 1].astype(np.int64)})
 
     rows = stored(map_batches(docs.select("doc_id", "text", "held_out"), packed,
-                              f"part long, batch long, {', '.join(f'{c} binary' for c in 'abcde')}"), "word-lists")
+                              f"part long, batch long, {', '.join(f'{c} binary' for c in 'abcde')}", BATCH_BYTES), "word-lists")
     totals = stored(rows.filter("part >= 0").select("part", "batch", "a", "b").groupBy("part").applyInArrow(
         counted, "part long, batch long, a binary, n long, v long"), "word-counts")
     n, v = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in "nv"]).first()

@@ -4,7 +4,7 @@
    n-grams occur in one set only?  A document needs 80% of its n-grams elsewhere to have a partner, so most
    documents end here.  Equal sets count as one.
 2. For the rest, n-grams are ordered by frequency.  Two similar sets share one of their rarest (the prefix).
-   Documents that share it are first compared with the cleanest one and the next one.  Only those that are
+   Documents that share it are first compared with the cleanest one and a few others.  Only those that are
    still in different groups are then compared with each other, so a large group of near copies does not
    cause all of its pairs.
 3. A pair's overlap is counted in each fragment separately and summed.
@@ -23,7 +23,9 @@ from vitalmart.llm.texts import blob, flat_bytes, joined, map_batches, mix, span
 
 WORDS = 5
 PART_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 FRAGMENTS = 4
+OTHERS = 3
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +90,10 @@ def _parts(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     single = np.flatnonzero(~shared)
     single = single[np.argsort(part[single], kind="stable")]
     cuts = np.searchsorted(part[single], np.arange((1 << bits) + 1))
-    for p in range(1 << bits):
+    for p in np.union1d(part[single], common_part):  # fragments without n-grams of this batch get no row
         own_rows = single[cuts[p]:cuts[p + 1]]
         who, count = np.unique(owner[own_rows], return_counts=True)
-        rows.append((p, blob(one[who]), blob(count), blob(short[own_rows]), blob((common[common_part == p] >> np.uint64(32 - bits)).astype(np.uint32)), b""))
+        rows.append((int(p), blob(one[who]), blob(count), blob(short[own_rows]), blob((common[common_part == p] >> np.uint64(32 - bits)).astype(np.uint32)), b""))
     kinds = [pa.int64()] + [pa.binary()] * 5
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "a", "b", "c", "d", "e"])
 
@@ -129,7 +131,7 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(30, max(2, int(np.ceil(np.log2(max(1, total / PART_BYTES))))))
-    packed = map_batches(text, lambda b: _parts(b, bits), "part long, a binary, b binary, c binary, d binary, e binary")
+    packed = map_batches(text, lambda b: _parts(b, bits), "part long, a binary, b binary, c binary, d binary, e binary", BATCH_BYTES)
     found = stored(packed.groupBy("part").applyInArrow(
         _shared_in_part, "digest long, shared long, n long, digest2 long, doc_id long"), "shingle-parts")
     members = found.filter("n is not null")
@@ -150,7 +152,7 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     chosen = text.join(alike.select("doc_id"), "doc_id", "left_semi")
     own = alike.select(F.col("doc_id").alias("doc"), "digest")
-    grams = stored(map_batches(chosen, sets, "doc long, digest long, n long, fragment int, grams array<long>")
+    grams = stored(map_batches(chosen, sets, "doc long, digest long, n long, fragment int, grams array<long>", BATCH_BYTES)
                    .join(own, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "fragment"]), "shingle-sets")
     return members, similar(grams)
 
@@ -158,16 +160,16 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def similar(grams: DataFrame) -> DataFrame:
     """Links that connect the same sets as all pairs with a Jaccard similarity of 0.8 or more would."""
     each = grams.select("doc", "n", F.explode("grams").alias("gram"))
-    counted = each.withColumn("df", F.count("*").over(Window.partitionBy("gram"))).filter("df > 1")
-    order = counted.groupBy("doc", "n").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("known"))
+    often = each.groupBy("gram").agg(F.count("*").alias("df")).filter("df > 1")
+    order = each.join(often, "gram").groupBy("doc", "n").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("known"))
     order = order.withColumn("alone", F.col("n") - F.size("known"))
     prefix = F.floor(F.col("n") - F.ceil(F.col("n") * 8 / 10) + 1 - F.col("alone")).cast("int")
     rare = stored(order.filter(prefix > 0).select(
         "doc", "n", "alone", F.explode(F.slice("known", 1, prefix)["gram"]).alias("gram")), "shingle-prefixes")
-    clean = Window.partitionBy("gram").orderBy(F.col("alone") / F.col("n"), "doc")
     self_ = F.struct("doc", "n", "alone")
-    near = rare.withColumn("_near", F.array(F.first(self_).over(clean), F.lag(self_).over(clean)))
-    near = near.select("doc", "n", "alone", F.explode("_near").alias("o"))
+    picks = [F.struct(F.col("alone") / F.col("n"), "doc"), *[F.struct(F.xxhash64("doc", F.lit(i)), "doc") for i in range(OTHERS)]]
+    heads = rare.groupBy("gram").agg(F.array_distinct(F.array(*[F.min_by(self_, p) for p in picks])).alias("_near"))
+    near = rare.join(heads, "gram").select("doc", "n", "alone", F.explode("_near").alias("o"))
     near = near.select("doc", "n", "alone", F.col("o.doc").alias("doc2"), F.col("o.n").alias("n2"), F.col("o.alone").alias("alone2"))
     links = stored(verified(near, grams), "shingle-links")
     groups = components(links)

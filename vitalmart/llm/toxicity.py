@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalmart.llm.tables import stored
 from vitalmart.llm.texts import flat_bytes, map_batches, mix, span_hashes, word_bounds
 
 MOST_LABELLED = 40_000
 DISCOUNT = 0.75
 STRETCH = 4
+BATCH_BYTES = 4 << 20
 
 
 def pairs_of(words: np.ndarray) -> np.ndarray:
@@ -132,20 +134,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> tupl
     share = min(1.0, most / max(known.count(), 1))
     known = known.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))).filter(F.col("_part") < int(share * (1 << 20)))
     rows = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic", F.pmod("_part", F.lit(4)).alias("_part"))
-    grams = map_batches(rows.filter("_part > 0"), _counted, "key long, first long, next long, pair boolean, n0 long, n1 long")
-    grams = grams.groupBy("key", "first", "next", "pair").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).persist()
+    grams = map_batches(rows.filter("_part > 0"), _counted, "key long, first long, next long, pair boolean, n0 long, n1 long", BATCH_BYTES)
+    grams = stored(grams.groupBy("key", "first", "next", "pair").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "word-pairs")
     before = grams.filter("pair").groupBy(F.col("next").alias("key")).agg(F.count("*").alias("before"))
     words = grams.filter("not pair and n0 + n1 > 2").join(before, "key", "left").select(
         F.col("key").alias("word"), "n0", "n1", F.coalesce("before", F.lit(1)).alias("before"))
     pairs = grams.filter("pair and n0 + n1 > 3").select(F.col("key").alias("pair"), "first", "n0", "n1")
     model = ClassModels(words.toArrow(), pairs.toArrow())
-    grams.unpersist()
 
     def measured(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = model.features(batch.column("text"))
         return pa.RecordBatch.from_arrays([*map(pa.array, x.T), batch.column("toxic").cast(pa.int64())], names=["a", "b", "c", "toxic"])
 
-    seen = map_batches(rows.filter("_part = 0"), measured, "a double, b double, c double, toxic long").toArrow()
+    seen = map_batches(rows.filter("_part = 0"), measured, "a double, b double, c double, toxic long", BATCH_BYTES).toArrow()
     x = np.stack([seen.column(c).to_numpy() for c in "abc"], 1)
     return model, logistic(x, seen.column("toxic").to_numpy().astype(float))
 
@@ -170,4 +171,4 @@ def scores(docs: DataFrame, model: ClassModels, weights: np.ndarray) -> DataFram
         p = 1 / (1 + np.exp(-expand(model.features(batch.column("text"))) @ weights))
         return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(p)], names=["doc_id", "score"])
 
-    return map_batches(docs.select("doc_id", "text"), work, "doc_id long, score double")
+    return map_batches(docs.select("doc_id", "text"), work, "doc_id long, score double", BATCH_BYTES)
