@@ -18,6 +18,8 @@ from vitalmart.functions.times import ISO_INSTANT_PATTERN
 
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
+JSON_SPACE = " \t\r\n"
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -36,14 +38,23 @@ def with_parsed(df: DataFrame, text_col: str, name: str = "_doc") -> DataFrame:
     return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text_col)))).alias(name))
 
 
+def holds_one_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object, with nothing but JSON white space around it.
+
+    Inside brackets, text after the object makes the array malformed or longer.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.ltrim(text, F.lit(JSON_SPACE)).startswith("{") & alone
+
+
 def is_object_doc(text: Column, doc: Column) -> Column:
-    """True when ``doc`` (the parse of ``text``) is a JSON object."""
-    return F.coalesce(F.ltrim(text).startswith("{") & doc.isNotNull(), F.lit(False))
+    """True when ``doc`` (the parse of ``text``) is a JSON object that makes up the whole text."""
+    return F.coalesce(holds_one_object(text) & doc.isNotNull(), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is well-formed JSON whose top level is an object."""
-    return F.coalesce(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
+    return F.coalesce(holds_one_object(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def json_path(path: str) -> str:
@@ -181,7 +192,7 @@ def strict_objects(text: Column, schema: T.StructType) -> Column:
 
     Inside the brackets, single quotes and text after the object make the JSON malformed.
     """
-    return F.from_json(F.when(F.rtrim(text).endswith("}"), F.concat(F.lit("["), text, F.lit("]"))), T.ArrayType(schema),
+    return F.from_json(F.when(F.rtrim(text, F.lit(JSON_SPACE)).endswith("}"), F.concat(F.lit("["), text, F.lit("]"))), T.ArrayType(schema),
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 

@@ -25,12 +25,14 @@ OBSERVATION_COLUMNS = [
     "abnormal_flag", "raw",
 ]
 
+# Read by the canonical layer only, so its kind does not decide whether a record loads.
+_CODE_TEXT = Field("code_text", "code.text", "string")
 _STRING_FIELDS = [
     Field("subject_reference", "subject.reference", "string"),
     Field("code", "code.coding.0.code", "string"),
     Field("code_system", "code.coding.0.system", "string"),
     Field("code_display", "code.coding.0.display", "string"),
-    Field("code_text", "code.text", "string"),
+    _CODE_TEXT,
     Field("unit", "valueQuantity.unit", "string"),
     Field("value_string", "valueString", "string"),
     Field("concept_text", "valueCodeableConcept.text", "string"),
@@ -81,7 +83,7 @@ def typed_observations(feed: DataFrame) -> DataFrame:
     time_present = chosen_kind.isNotNull() & (chosen_kind != "VOID")
     time_value = iso_timestamp(chosen_text)
     time_problem = F.when(time_present & time_value.isNull(), F.concat(F.lit("bad_time:"), chosen_name))
-    type_problems = [field_problem(doc, f) for f in _STRING_FIELDS + _NUMBER_FIELDS]
+    type_problems = [field_problem(doc, f) for f in _STRING_FIELDS + _NUMBER_FIELDS if f is not _CODE_TEXT]
 
     typed = rows.select(
         "seq", "batch_id", "received_at", "id",

@@ -44,10 +44,8 @@ def load_resource(records: DataFrame, resource: str, current: DataFrame | None =
     """
     typed = typed if typed is not None else typed_records(records, resource)
     if resource == "body":
-        rows = typed.filter("is_object").select(*BODY_VALUES, "batch_id", "seq")
-        if current is not None:
-            rows = current.select(rows.columns).unionByName(rows)
-        return changes.keep_latest_snapshot(rows, BODY_VALUES)
+        rows = typed.filter("is_object").withColumn("id", F.lit(True))
+        return changes.upsert_last_wins(current, rows, ["id"], [*BODY_VALUES, "raw"])
     merge = changes.insert_if_absent if first_wins else changes.upsert_last_wins
     return merge(current, typed.filter(F.size("reasons") == 0), [KEY_OF[resource]], raw_value_columns(resource))
 

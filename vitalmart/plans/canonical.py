@@ -51,9 +51,9 @@ def canonical_sleep_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return _sleeps(spark, folder, resolve_identities(spark, folder)).select(*SLEEP_COLUMNS)
 
 
-def canonical_respiratory_vitals(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_respiratory_vitals(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
     """Respiratory-rate vitals of canonical sleeps with a non-zero rate."""
-    return canonical.canonical_respiratory_vitals(_sleeps(spark, folder, resolve_identities(spark, folder)))
+    return canonical.canonical_respiratory_vitals(_sleeps(spark, folder, ids or resolve_identities(spark, folder)))
 
 
 def canonical_workouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +66,9 @@ def _recovery_vitals(spark: SparkSession, folder: str, ids: DataFrame) -> DataFr
     return canonical.canonical_recovery_vitals(_valid(spark, folder, "recoveries"), ids, common.as_of())
 
 
-def canonical_recovery_vitals(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_recovery_vitals(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
     """Up to five vitals per recovery keyed by cycle id and type."""
-    return _recovery_vitals(spark, folder, resolve_identities(spark, folder))
+    return _recovery_vitals(spark, folder, ids or resolve_identities(spark, folder))
 
 
 def canonical_lab_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,11 @@ def canonical_tables(spark: SparkSession, folder: str, store: TableStore) -> dic
             F.lit("wearable").alias("source"), "seq", F.lit(r).alias("resource"),
             F.array(F.lit("missing:user_id")).alias("reasons"), "batch_id", F.col("raw").alias("payload"))
         for r in ("sleeps", "recoveries", "workouts")])
-    store.write("quarantine", userless)
+    valid_labs = obs.typed_observations(common.feed(spark, folder)).filter(F.size("reasons") == 0)
+    patientless = valid_labs.filter(~F.coalesce(F.col("subject_reference").startswith("Patient/"), F.lit(False))).select(
+        F.lit("lab").alias("source"), "seq", F.lit("Observation").alias("resource"),
+        F.array(F.lit("missing:subject.reference")).alias("reasons"), "batch_id", F.col("raw").alias("payload"))
+    store.write("quarantine", userless.unionByName(patientless))
     out = store.write_all(facts)
     out["user_identity"] = ids
     return out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.times import utc_literal
 from vitalmart.operators import observations as obs
+from vitalmart.operators.changes import upsert_last_wins
 from vitalmart.operators.raw_tables import load_raw_tables
 from vitalmart.session import prepare
 from vitalmart.sources import landing
@@ -48,20 +49,19 @@ def raw_tables(spark: SparkSession, folder: str, max_batch: int | None = None,
     return load_raw_tables(recs)
 
 
-def raw_observations(lab_feed: DataFrame) -> DataFrame:
-    """Raw observations: per id the valid row with the greatest ``(batch_id, seq)``."""
+OBSERVATION_VALUES = [c for c in obs.OBSERVATION_COLUMNS if c not in ("seq", "batch_id", "id")]
+
+
+def raw_observations(lab_feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Raw observations: per id the valid row with the greatest ``(batch_id, seq)``, with its load times."""
     typed = obs.typed_observations(lab_feed).filter(F.size("reasons") == 0)
-    values = [c for c in obs.OBSERVATION_COLUMNS if c not in ("seq", "batch_id", "id")]
-    kept = F.struct(*[F.col(c) for c in (*values, "batch_id", "seq")])
-    return (typed.groupBy("id").agg(F.max_by(kept, F.struct("batch_id", "seq")).alias("_k"))
-            .select("id", "_k.*"))
+    return upsert_last_wins(current, typed.withColumnRenamed("received_at", "fetched_at"), ["id"], OBSERVATION_VALUES)
 
 
-def raw_patients(lab_feed: DataFrame) -> DataFrame:
-    """Raw patients: per id the row with the greatest ``(batch_id, seq)``."""
-    rows = obs.flatten_patients(lab_feed)
-    kept = F.struct("raw", "batch_id", "seq")
-    return rows.groupBy("id").agg(F.max_by(kept, F.struct("batch_id", "seq")).alias("_k")).select("id", "_k.*")
+def raw_patients(lab_feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Raw patients: per id the row with the greatest ``(batch_id, seq)``, with its load times."""
+    rows = obs.flatten_patients(lab_feed).withColumnRenamed("received_at", "fetched_at")
+    return upsert_last_wins(current, rows, ["id"], ["raw"])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalmart.functions.times import utc_literal
 from vitalmart.operators import documents, reports
 from vitalmart.operators import observations as obs
+from vitalmart.operators.changes import upsert_last_wins
 from vitalmart.plans import common
 from vitalmart.plans.store import TableStore
 from vitalmart.session import prepare
@@ -118,12 +119,8 @@ def ingest_reports(spark: SparkSession, store: DataFrame, files: DataFrame, obse
     typed = obs.typed_observations(feed_rows.drop("sha256"))
     flat = typed.join(feed_rows.select(F.col("seq").alias("_s"), "sha256"), F.col("seq") == F.col("_s")).drop("_s")
     flat = tables.write("report_observations", flat)
-    values = [c for c in obs.OBSERVATION_COLUMNS if c not in ("seq", "batch_id", "id")]
-    kept = F.struct(*[F.col(c) for c in (*values, "batch_id", "seq")])
-    incoming = flat.select("id", *values, "batch_id", "seq")
-    rows = incoming if observations is None else observations.select(incoming.columns).unionByName(incoming)
-    merged = rows.groupBy("id").agg(F.max_by(kept, F.struct("batch_id", "seq")).alias("_k")).select("id", "_k.*")
-    raw_obs = tables.write("observations", merged)
+    raw_obs = tables.write("observations", upsert_last_wins(
+        observations, flat.withColumnRenamed("received_at", "fetched_at"), ["id"], common.OBSERVATION_VALUES))
     marked = tables.write("lab_pdfs", documents.mark_documents_parsed(stored, picked, utc_literal(as_of)))
     tables.commit()
     return {"store": marked, "produced": flat, "observations": raw_obs}

@@ -6,6 +6,9 @@ good version in place.  ``commit`` records which versions form the current state
 in one small manifest, so tables that must change together switch together.  A
 store opened on an existing folder starts from its latest manifest; versions that
 were written but never committed are ignored.
+
+A table with a text column ``part`` can also change part by part (``replace``): the
+manifest then names a folder for each part, and untouched parts stay where they are.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalmart.session import new_run_dir
 
@@ -24,7 +29,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = "run"):
         self.spark = spark
         self.root = (root or new_run_dir(spark, label)).rstrip("/")
-        self._versions: dict[str, str] = {}
+        self._versions: dict[str, str | dict] = {}
         self._commits = 0
         if root:
             self._open()
@@ -57,7 +62,35 @@ class TableStore:
         self._versions[name] = version
         return self.read(name, df.schema)
 
+    def replace(self, name: str, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of ``parts`` and of every part they belong to; other parts stay."""
+        version = f"v{self._commits + 1:05d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/tables/{name}/{version}"
+        rows.withColumn("_part", F.col("part")).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(path)
+        written = [r[0] for r in self.spark.read.schema(rows.schema).parquet(path).select("part").distinct().collect()]
+        held = dict(self._versions[name]["parts"]) if self.has(name) else {}
+        held = {p: v for p, v in held.items() if p not in parts} | {p: f"{version}/_part={p}" for p in written}
+        self._versions[name] = {"parts": held, "schema": rows.schema.jsonValue()}
+        return self.read(name)
+
+    @property
+    def commits(self) -> int:
+        return self._commits
+
+    def parts(self, name: str) -> list[str]:
+        """The parts of a table that changes part by part, in order; none if it does not exist yet."""
+        return sorted(self._versions[name]["parts"]) if self.has(name) else []
+
+    def read_parts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """A table that changes part by part, or only the given ``parts`` of it."""
+        table = self._versions[name]
+        schema = T.StructType.fromJson(table["schema"])
+        paths = [f"{self.root}/tables/{name}/{v}" for p, v in table["parts"].items() if parts is None or p in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, name: str, schema=None) -> DataFrame:
+        if isinstance(self._versions[name], dict):
+            return self.read_parts(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

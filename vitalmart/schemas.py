@@ -62,6 +62,13 @@ IDENTITY = T.StructType([
     T.StructField("last_seen", T.TimestampType()),
 ])
 
+PATIENT_CONTACTS = T.StructType([
+    T.StructField("contact_id", T.LongType()),
+    T.StructField("patient_id", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 INPUT_SCHEMAS = {
     "wearable_records": WEARABLE_RECORDS,
     "api_pages": API_PAGES,
@@ -69,6 +76,9 @@ INPUT_SCHEMAS = {
     "report_files": REPORT_FILES,
     "report_store": DOCUMENT_STORE,
     "identity_map": IDENTITY,
+    "wearable_rescores": WEARABLE_RECORDS,
+    "report_pdfs": REPORT_FILES,
+    "patient_contacts": PATIENT_CONTACTS,
 }
 
 QUARANTINE = T.StructType([
@@ -88,8 +98,3 @@ AUDIT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("first_error", T.StringType()),
 ])
-
-
-def ddl(schema: T.StructType) -> str:
-    """Schema as a DDL string, handy for ``createDataFrame([], ...)``."""
-    return schema.simpleString()[len("struct<"):-1]

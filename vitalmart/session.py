@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,6 +15,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     coalesces shuffle partitions from runtime sizes.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # a JSON object that repeats a key is read with the key's last value, not dropped
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
@@ -43,12 +44,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the shared root (never reused)."""
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/vitalmart-runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs an OS path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
