@@ -136,7 +136,8 @@ def correlations(sleeps: DataFrame, recoveries: DataFrame, least: int = 3) -> Da
     for name in measures:
         m, score = F.col(name), F.when(F.col(name).isNotNull(), F.col("score"))
         varies = (F.min(m) < F.max(m)) & (F.min(score) < F.max(score))
-        sums.append(F.struct(F.lit(name).alias("measure"), F.count(m).alias("pairs"),
-                             F.when(varies, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(m, score))), 4)).alias("correlation")).alias(name))
+        corr = F.try_divide(F.covar_pop(m, score), F.stddev_pop(m) * F.stddev_pop(score))
+        sums.append(F.struct(F.lit(name).alias("measure"), F.count(m).alias("pairs"), F.when(
+            varies, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)), 4)).alias("correlation")).alias(name))
     each = pairs.groupBy("user_id").agg(*sums)
     return each.select("user_id", F.explode(F.array(*measures)).alias("m")).select("user_id", "m.*").filter(F.col("pairs") >= least)

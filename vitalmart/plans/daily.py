@@ -53,7 +53,9 @@ def merge(store: TableStore, name: str, key: str, values: list[str], arrivals: D
         return store.read(name)
     old = store.read_parts(name, touched)
     if deleted is not None:
-        old = old.join(deleted.select(key).distinct(), key, "left_anti")
+        # a key that comes again keeps the time of its first load, so that a repeated run changes nothing
+        gone = deleted.select(key).distinct().join(arrivals.select(key), key, "left_anti")
+        old = old.join(gone, key, "left_anti")
     rows = changes.upsert_last_wins(old, arrivals, [key], values)
     return store.replace(name, rows.withColumn("part", day_part(F.col("updated_at"))), touched)
 
