@@ -65,7 +65,7 @@ def test_daily_runs(spark, tmp_path):
 
     store, first = run(2)
     assert [k[1] for k in first if k[0] == "unified_sleep_sessions"] == [uuid(1), uuid(2), uuid(3)]
-    assert {r["part"] for r in store.read("sleeps").collect()} == {"2025-06-01", "2025-06-02"}
+    assert {r["part"] for r in store.read("sleeps").collect()} == {"2025-06"}
     assert store.read("observations").count() == 2  # one of the feed, one of the first report
     store, second = run(3)
     raw = {r["id"]: (r["seq"], str(r["start"])[:10]) for r in store.read("sleeps").collect()}

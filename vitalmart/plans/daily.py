@@ -1,7 +1,7 @@
 """Scheduled daily runs on tables that live on between runs.
 
-Raw tables are kept in parts by the day their rows were last loaded, and marts by the day of the run that wrote
-a row.  A run looks up the keys it changes in the key columns alone, and rewrites only the parts that hold them.
+Raw tables are kept in parts by the month their rows were last loaded, which keeps the number of files and folders
+small, and marts by the day of the run that wrote a row.  A run looks up the keys it changes in the key columns alone, and rewrites only the parts that hold them.
 Running the same day again gives the same tables.
 """
 
@@ -28,12 +28,12 @@ from vitalmart.sources import landing
 TIMED = ("cycles", "sleeps", "workouts")
 
 
-def day_part(time: Column) -> Column:
-    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("none"))
+def month_part(time: Column) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
 
 
 def parts_of(rows: DataFrame) -> list[str]:
-    """The distinct parts that rows belong to; there is at most one for each day."""
+    """The distinct parts that rows belong to; there is at most one for each month or day."""
     return [r[0] for r in rows.select("part").distinct().collect()]
 
 
@@ -45,10 +45,10 @@ def merge(store: TableStore, name: str, key: str, values: list[str], arrivals: D
     """
     if not store.has(name):
         rows = changes.upsert_last_wins(None, arrivals, [key], values)
-        return store.replace(name, rows.withColumn("part", day_part(F.col("updated_at"))))
+        return store.replace(name, rows.withColumn("part", month_part(F.col("updated_at"))))
     keys = arrivals.select(key) if deleted is None else arrivals.select(key).union(deleted.select(key))
     touched = parts_of(store.read(name).select(key, "part").join(keys.distinct(), key, "left_semi").select("part").union(
-        arrivals.select(day_part(F.col("fetched_at")).alias("part"))))
+        arrivals.select(month_part(F.col("fetched_at")).alias("part"))))
     if not touched:
         return store.read(name)
     old = store.read_parts(name, touched)
@@ -57,7 +57,7 @@ def merge(store: TableStore, name: str, key: str, values: list[str], arrivals: D
         gone = deleted.select(key).distinct().join(arrivals.select(key), key, "left_anti")
         old = old.join(gone, key, "left_anti")
     rows = changes.upsert_last_wins(old, arrivals, [key], values)
-    return store.replace(name, rows.withColumn("part", day_part(F.col("updated_at"))), touched)
+    return store.replace(name, rows.withColumn("part", month_part(F.col("updated_at"))), touched)
 
 
 class DailyRuns:
@@ -135,7 +135,7 @@ class DailyRuns:
 
     def _add_reports(self, as_of: str) -> None:
         """Store new report files and extract every pending document; those that do not decode stay pending."""
-        by_day = lambda rows: rows.withColumn("part", day_part(F.col("uploaded_at")))
+        by_day = lambda rows: rows.withColumn("part", month_part(F.col("uploaded_at")))
         if not self.store.has("lab_pdfs"):
             self.store.replace("lab_pdfs", by_day(self.documents_before.select(*documents.STORE_COLUMNS)))
         held = self.store.read("lab_pdfs")
