@@ -165,6 +165,21 @@ def test_benchmark_passages_at_their_edit_limit(spark):
     assert found.filter("doc_id = item_id").count() >= 0.99 * len(items)
 
 
+def test_short_long_and_repeated_benchmark_items(spark):
+    """Items of one and two words stand as whole words; a long item is found by one of its passages."""
+    long = prose(7, 1000).split()
+    items = [(1, "Zebra"), (2, "red  zebra"), (3, " ".join(long)), (3, "one more wording"), (None, "no id here"), (5, " "), (6, "x" * 300_000)]
+    rows = [(10, "a zebra, a ZEBRA and red\tzebra"), (11, "red"), (12, "zebras zebra"), (13, "so " + " ".join(long[500:800])),
+            (14, "with ONE more wording, one more wording"), (15, "there is no id here"), (16, "y " + "x" * 300_000), (17, None), (None, "zebra")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {tuple(r) for r in decontaminate.leaks(docs.coalesce(1), benchmark).collect()}
+    assert {r for r in got if r[1] != 3} == {(10, 1, 3, 0), (10, 2, 5, 0), (12, 1, 1, 0), (15, None, 2, 0), (16, 6, 1, 0), (None, 1, 0, 0)}
+    assert {(d, e) for d, i, _, e in got if i == 3} == {(13, 0), (14, 0)}
+    kept = decontaminate.clean(docs, benchmark)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {10, 11, 12, 16, 17, None}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, prose(i, 40) + (" you idiot scum" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(1500)]
     table = spark.createDataFrame([*rows, (9000, None, None)], "doc_id long, text string, toxic int")
