@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitalmart.functions.numbers import interval_minutes_truncated, millis_to_minutes_half_even
 from vitalmart.operators.ordering import ordered_index
 from vitalmart.operators.staging import with_event_time
+from vitalmart.session import checkpoint_root
 
 IDENTITY_COLUMNS = ["internal_user_id", "source_system", "source_user_id", "email", "first_name", "last_name",
                     "first_seen", "last_seen"]
@@ -69,6 +70,8 @@ def resolve_identities(prior: DataFrame, sightings: DataFrame) -> DataFrame:
         F.coalesce("_last_name", "last_name").alias("last_name"),
         F.coalesce("first_seen", "_first_seen").alias("first_seen"),
         F.greatest("last_seen", "_last_seen").alias("last_seen"), "_first_batch")
+    checkpoint_root(prior.sparkSession)
+    merged = merged.checkpoint()  # read twice below
     known = merged.filter(F.col("internal_user_id").isNotNull()).drop("_first_batch")
     fresh = merged.filter(F.col("internal_user_id").isNull()).drop("internal_user_id")
     top = prior.agg(F.max("internal_user_id")).collect()[0][0] or 0

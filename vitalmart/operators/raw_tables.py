@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from vitalmart.operators import changes
 from vitalmart.operators.records import (
     FIELDS,
     KEY_OF,
     RAW_TABLE_OF,
-    flattened,
+    typed_feed,
     typed_records,
     value_columns,
 )
@@ -34,7 +34,7 @@ def record_key(resource: str) -> Column:
     return F.col(KEY_OF[resource]).cast("string")
 
 
-def load_resource(records: DataFrame, resource: str, current: DataFrame | None = None,
+def load_resource(records: DataFrame | None, resource: str, current: DataFrame | None = None,
                   first_wins: bool = False, typed: DataFrame | None = None) -> DataFrame:
     """Next version of one raw table after loading the resource's valid records.
 
@@ -59,22 +59,6 @@ def load_raw_tables(records: DataFrame, resources: Iterable[str] = tuple(RAW_TAB
     return {r: load_resource(records, r, current.get(r), typed=typed.get(r)) for r in resources}
 
 
-def typed_by_resource(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF)) -> dict[str, DataFrame]:
-    """Typed records of each resource, one row per landed ``seq``, kept for reuse.
-
-    An ingest reads them three times (raw tables, quarantine, audit); persisting
-    them (memory, spilling to disk) parses each record once.  Call
-    ``release`` when the ingest is written.
-    """
-    distinct = records.dropDuplicates(["resource", "seq"])
-    return {r: typed_records(distinct, r).persist(StorageLevel.MEMORY_AND_DISK) for r in resources}
-
-
-def release(typed: Mapping[str, DataFrame]) -> None:
-    for df in typed.values():
-        df.unpersist()
-
-
 def table_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, record_key, batch_id, seq)`` for every row of the given raw tables."""
     parts = [df.select(F.lit(RAW_TABLE_OF[r]).alias("table_name"), record_key(r).alias("record_key"),
@@ -86,18 +70,20 @@ def table_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _checked(records: DataFrame, resources: Iterable[str], typed: Mapping[str, DataFrame] | None) -> DataFrame:
+    """Each arrival with its resource and reasons: from the typed records if given, else in one pass over the feed."""
+    columns = ["resource", "seq", "batch_id", "reasons", "raw"]
+    if typed is None:
+        return typed_feed(records, tuple(resources)).select(*columns)
+    parts = [typed[r].withColumn("resource", F.lit(r)).select(*columns) for r in resources]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
                typed: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rejected wearable records with their reasons, one row per arrival."""
-    typed = typed or {}
-    parts = [(typed.get(r) if typed.get(r) is not None else typed_records(records, r)).filter(F.size("reasons") > 0)
-             .select(F.lit("wearable").alias("source"), "seq", F.lit(r).alias("resource"), "reasons",
-                     "batch_id", F.col("raw").alias("payload"))
-             for r in resources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _checked(records, resources, typed).filter(F.size("reasons") > 0).select(
+        F.lit("wearable").alias("source"), "seq", "resource", "reasons", "batch_id", F.col("raw").alias("payload"))
 
 
 def ingest_audit(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
@@ -107,12 +93,7 @@ def ingest_audit(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_
     Each resource is counted on its own, so one resource's rejections never touch
     another's numbers.  Resources absent from ``records`` get no row.
     """
-    typed = typed or {}
-    parts = [(typed.get(r) if typed.get(r) is not None else typed_records(records, r))
-             .select(F.lit(r).alias("resource"), "batch_id", "seq", "reasons") for r in resources]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = _checked(records, resources, typed)
     rejected = F.size("reasons") > 0
     first_error = F.min_by(F.when(rejected, F.element_at("reasons", 1)),
                            F.when(rejected, F.struct("batch_id", "seq")))

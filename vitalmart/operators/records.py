@@ -1,12 +1,14 @@
 """Typed views of landed wearable records, one per resource.
 
 Each resource is described once by a list of fields.  The same description
-drives the flattened columns and the quarantine reasons, so the payload is
-parsed a single time per record and both come out of one projection.
+drives the flattened columns and the quarantine reasons, so both come out of one
+projection.  All resources can be typed in one pass over the feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,39 +143,65 @@ def value_columns(resource: str) -> list[str]:
     return names
 
 
-def typed_records(records: DataFrame, resource: str) -> DataFrame:
-    """Records of one resource with flattened columns, ``raw`` and quarantine ``reasons``.
-
-    Keeps every row of the resource (exact, case-sensitive name).  ``is_object``
-    tells whether the payload is a JSON object; rows that are not carry the sole
-    reason ``bad_json`` and NULL values.  The payload is parsed twice in one
-    pass: once with each field in its Spark type (a wrongly typed value parses
-    to NULL) and once with leaves that tell whether the key holds a value and, for
-    text fields, its JSON kind.  A field is flagged when it is present but does not
-    read.  A ``score`` that is no object is flagged too.
+ARRIVAL_COLUMNS = ("seq", "batch_id", "fetched_at", "account_id")
+
+
+def typed_feed(records: DataFrame, resources: Sequence[str] = tuple(RAW_TABLE_OF)) -> DataFrame:
+    """Landed records of the given resources, typed in one pass over the feed.
+
+    Besides the arrival columns, ``raw`` and the quarantine ``reasons`` there is one struct for each resource (named
+    after it, exact case), filled for its own records only; ``of_resource`` unpacks it.  ``is_object`` tells whether
+    the payload is a JSON object; rows that are not carry the sole reason ``bad_json`` and NULL values.  The payload
+    is parsed twice: once with each field in its Spark type (a wrongly typed value parses to NULL) and once with
+    leaves that tell whether the key holds a value and, for text fields, its JSON kind.  A field is flagged when it
+    is present but does not read.  A ``score`` that is no object is flagged too.
     """
+    step = records.filter(F.col("resource").isin(*resources)).select(*ARRIVAL_COLUMNS, "resource", F.col("payload").alias("raw"))
+    own = {r: F.col("resource") == r for r in resources}
+    payload = {r: F.when(own[r], F.col("raw")) for r in resources}
+    step = step.select(
+        "*", F.when(F.col("resource").isin(*HAS_SCORE), F.get_json_object("raw", "$.score")).alias("_score"),
+        *[strict_objects(payload[r], schema(FIELDS[r])).alias(f"_{name}_{r}")
+          for r in resources for name, schema in (("typed", typed_schema), ("held", presence_schema))])
+    one = {r: (F.size(f"_held_{r}") == 1) & F.get(f"_held_{r}", F.lit(0)).isNotNull() for r in resources}
+    step = step.select("*", F.coalesce(*[F.when(own[r], one[r]) for r in resources], F.lit(False)).alias("is_object"),
+                       *[F.get(f"_{name}_{r}", F.lit(0)).alias(f"_{leaf}_{r}")
+                         for r in resources for name, leaf in (("typed", "value"), ("held", "leaf"))])
+    values, reasons = [], []
+    for r in resources:
+        columns, problems = _read_fields(r)
+        values.append(F.when(own[r], F.struct(*[columns[name].alias(name) for name in value_columns(r)])).alias(r))
+        reasons.append(F.when(own[r], sorted_reasons(*problems)))
+    found = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(F.coalesce(*reasons))
+    cols = [*map(F.col, ARRIVAL_COLUMNS), F.col("resource"), *values, F.col("raw"), found.alias("reasons"), F.col("is_object")]
+    # keep later filters on ``reasons`` from re-evaluating every field
+    return step.select(F.explode(F.array(F.struct(*cols))).alias("_t")).select("_t.*")
+
+
+def _read_fields(resource: str) -> tuple[dict[str, Column], list[Column]]:
+    """Value of each flattened column, and the possible reasons to reject a record, from its parsed payload."""
     fields = FIELDS[resource]
-    rows = records.filter(F.col("resource") == resource)
-    payload = F.col("payload")
-    step = rows.select(
-        "seq", "batch_id", "fetched_at", "account_id", payload.alias("raw"),
-        strict_objects(payload, typed_schema(fields)).alias("_typed"),
-        strict_objects(payload, presence_schema(fields)).alias("_held"),
-        *([F.get_json_object(payload, "$.score").alias("_score")] if resource in HAS_SCORE else []))
-    step = step.select("*", F.get("_typed", F.lit(0)).alias("_value"), F.get("_held", F.lit(0)).alias("_leaf"),
-                       F.coalesce((F.size("_held") == 1) & F.get("_held", F.lit(0)).isNotNull(), F.lit(False)).alias("is_object"))
-    leaves = {f.name: F.col(f"_leaf.{f.path}") for f in fields}
-    values = {f.name: finish_typed(checked_text(F.col(f"_value.{f.path}"), leaves[f.name], f), f) for f in fields}
+    leaves = {f.name: F.col(f"_leaf_{resource}.{f.path}") for f in fields}
+    values = {f.name: finish_typed(checked_text(F.col(f"_value_{resource}.{f.path}"), leaves[f.name], f), f) for f in fields}
     problems = [problem_from_presence(is_present_leaf(leaves[f.name], f), values[f.name], f) for f in fields]
     if resource in HAS_SCORE:
+        values["score"] = non_empty_object_text(F.col("_score"))
         problems.append(F.when(~F.ltrim("_score").startswith("{"), F.lit("bad_type:score")))
-    cols: list[Column] = [F.col(c) for c in ("seq", "batch_id", "fetched_at", "account_id")]
-    for name in value_columns(resource):
-        cols.append(non_empty_object_text(F.col("_score")).alias("score") if name == "score" else values[name].alias(name))
-    reasons = F.when(~F.col("is_object"), F.array(F.lit("bad_json"))).otherwise(sorted_reasons(*problems))
-    cols += [F.col("raw"), reasons.alias("reasons"), F.col("is_object")]
-    # keep later filters on ``reasons`` from re-evaluating every field
-    return step.select(F.explode(F.array(F.struct(*cols))).alias("_t")).select("_t.*")
+    return values, problems
+
+
+def of_resource(typed: DataFrame, resource: str) -> DataFrame:
+    """The records of one resource with their flattened columns, ``raw``, ``reasons`` and ``is_object``."""
+    return typed.filter(F.col("resource") == resource).select(*ARRIVAL_COLUMNS, f"{resource}.*", "raw", "reasons", "is_object")
+
+
+def by_resource(typed: DataFrame, resources: Sequence[str] = tuple(RAW_TABLE_OF)) -> dict[str, DataFrame]:
+    return {r: of_resource(typed, r) for r in resources}
+
+
+def typed_records(records: DataFrame, resource: str) -> DataFrame:
+    """Every record of one resource, typed (see ``typed_feed``)."""
+    return of_resource(typed_feed(records, [resource]), resource)
 
 
 def flattened(records: DataFrame, resource: str) -> DataFrame:

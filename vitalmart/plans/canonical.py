@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.operators import canonical
 from vitalmart.operators import observations as obs
-from vitalmart.operators.records import typed_records
+from vitalmart.operators.records import of_resource, typed_feed
 from vitalmart.plans import common
 from vitalmart.plans.store import TableStore
 from vitalmart.sources import landing
 
+# Resources whose records name a user of the canonical layer.
+RESOURCES = ("profile", "sleeps", "recoveries", "workouts")
 SLEEP_COLUMNS = ["source_system", "raw_source_id", "internal_user_id", "start_time", "end_time", "duration_minutes",
                  "efficiency_pct", "rem_minutes", "deep_minutes", "light_minutes", "awake_minutes",
                  "respiratory_rate"]
@@ -20,103 +22,80 @@ WORKOUT_COLUMNS = ["source_system", "raw_source_id", "internal_user_id", "start_
                    "altitude_change_m"]
 
 
-def _valid(spark: SparkSession, folder: str, resource: str) -> DataFrame:
-    return typed_records(common.records(spark, folder), resource).filter(F.size("reasons") == 0)
+def typed_sources(store: TableStore, records: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid wearable records of all resources that name users, and valid lab observations, each typed once and stored."""
+    valid = F.size("reasons") == 0
+    labs = store.write("typed_observations", obs.typed_observations(feed))
+    return common.typed_arrivals(store, records, RESOURCES).filter(valid), labs.filter(valid)
 
 
-def identities(spark: SparkSession, folder: str) -> DataFrame:
-    """Next identity table from the prior map and every user seen in valid records."""
-    whoop = common.union_all([
-        _valid(spark, folder, r).select(
-            "user_id", "batch_id", "seq", "fetched_at",
-            *([F.col(c) for c in ("email", "first_name", "last_name")] if r == "profile" else
-              [F.lit(None).cast("string").alias(c) for c in ("email", "first_name", "last_name")]))
-        for r in ("profile", "sleeps", "recoveries", "workouts")])
-    quest = canonical.eligible_lab_rows(obs.typed_observations(common.feed(spark, folder)))
-    sightings = canonical.user_sightings(whoop, quest)
-    return canonical.resolve_identities(landing.identity_map(spark, folder), sightings)
+def user_of() -> Column:
+    """The user that a typed wearable record names, whatever its resource."""
+    return F.coalesce(*[F.col(f"{r}.user_id") for r in RESOURCES])
 
 
-def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
-    """Stable internal ids for every source user, written as the next identity table."""
-    return TableStore(spark, label="identity").write("user_identity", identities(spark, folder))
+def next_identities(prior: DataFrame, records: DataFrame, labs: DataFrame) -> DataFrame:
+    """Next identity table from the prior map and every user that a valid record names."""
+    named = records.select("batch_id", "seq", "fetched_at", user_of().alias("user_id"), "profile.email", "profile.first_name", "profile.last_name")
+    return canonical.resolve_identities(prior, canonical.user_sightings(named, canonical.eligible_lab_rows(labs)))
+
 
+def _sources_and_users(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed records, lab observations and the identity table, all stored."""
+    store = TableStore(spark, label=label)
+    records, labs = typed_sources(store, common.records(spark, folder), common.feed(spark, folder))
+    return records, labs, store.write("user_identity", next_identities(landing.identity_map(spark, folder), records, labs))
 
-def _sleeps(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
-    return canonical.canonical_sleep_sessions(_valid(spark, folder, "sleeps"), ids)
+
+def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable internal ids for every source user, written as the next identity table."""
+    valid = F.size("reasons") == 0
+    records = typed_feed(common.records(spark, folder), RESOURCES).filter(valid)
+    labs = obs.typed_observations(common.feed(spark, folder)).filter(valid)
+    return TableStore(spark, label="identity").write(
+        "user_identity", next_identities(landing.identity_map(spark, folder), records, labs))
 
 
 def canonical_sleep_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical sleep sessions keyed by source id, first write wins."""
-    return _sleeps(spark, folder, resolve_identities(spark, folder)).select(*SLEEP_COLUMNS)
+    records, _, ids = _sources_and_users(spark, folder, "canonical-sleeps")
+    return canonical.canonical_sleep_sessions(of_resource(records, "sleeps"), ids).select(*SLEEP_COLUMNS)
 
 
-def canonical_respiratory_vitals(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
+def canonical_respiratory_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Respiratory-rate vitals of canonical sleeps with a non-zero rate."""
-    return canonical.canonical_respiratory_vitals(_sleeps(spark, folder, ids or resolve_identities(spark, folder)))
+    return canonical.canonical_respiratory_vitals(canonical_sleep_sessions(spark, folder))
 
 
 def canonical_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical workouts keyed by source id, first write wins."""
-    return canonical.canonical_workouts(_valid(spark, folder, "workouts"),
-                                        resolve_identities(spark, folder)).select(*WORKOUT_COLUMNS)
-
-
-def _recovery_vitals(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
-    return canonical.canonical_recovery_vitals(_valid(spark, folder, "recoveries"), ids, common.as_of())
+    records, _, ids = _sources_and_users(spark, folder, "canonical-workouts")
+    return canonical.canonical_workouts(of_resource(records, "workouts"), ids).select(*WORKOUT_COLUMNS)
 
 
-def canonical_recovery_vitals(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
+def canonical_recovery_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five vitals per recovery keyed by cycle id and type."""
-    return _recovery_vitals(spark, folder, ids or resolve_identities(spark, folder))
+    records, _, ids = _sources_and_users(spark, folder, "canonical-recoveries")
+    return canonical.canonical_recovery_vitals(of_resource(records, "recoveries"), ids, common.as_of())
 
 
 def canonical_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical lab results from observations with a Patient subject."""
-    return canonical.canonical_lab_results(obs.typed_observations(common.feed(spark, folder)),
-                                           resolve_identities(spark, folder))
-
-
-def canonical_tables(spark: SparkSession, folder: str, store: TableStore) -> dict[str, DataFrame]:
-    """Write the identity table first, then the four fact tables and the quarantine of userless records."""
-    ids = store.write("user_identity", identities(spark, folder))
-    sleeps = _sleeps(spark, folder, ids)
-    vitals = canonical.canonical_respiratory_vitals(sleeps).unionByName(_recovery_vitals(spark, folder, ids))
-    facts = {
-        "sleep_sessions": sleeps.select(*SLEEP_COLUMNS),
-        "workouts": canonical.canonical_workouts(_valid(spark, folder, "workouts"), ids).select(*WORKOUT_COLUMNS),
-        "biometrics_vitals": vitals,
-        "lab_results": canonical.canonical_lab_results(obs.typed_observations(common.feed(spark, folder)), ids),
-    }
-    userless = common.union_all([
-        _valid(spark, folder, r).filter(F.col("user_id").isNull()).select(
-            F.lit("wearable").alias("source"), "seq", F.lit(r).alias("resource"),
-            F.array(F.lit("missing:user_id")).alias("reasons"), "batch_id", F.col("raw").alias("payload"))
-        for r in ("sleeps", "recoveries", "workouts")])
-    valid_labs = obs.typed_observations(common.feed(spark, folder)).filter(F.size("reasons") == 0)
-    patientless = valid_labs.filter(~F.coalesce(F.col("subject_reference").startswith("Patient/"), F.lit(False))).select(
-        F.lit("lab").alias("source"), "seq", F.lit("Observation").alias("resource"),
-        F.array(F.lit("missing:subject.reference")).alias("reasons"), "batch_id", F.col("raw").alias("payload"))
-    store.write("quarantine", userless.unionByName(patientless))
-    out = store.write_all(facts)
-    out["user_identity"] = ids
-    return out
-
-
-def canonical_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the canonical tables after one full load."""
-    tables = canonical_tables(spark, folder, TableStore(spark, label="canonical"))
-    order = ["user_identity", "sleep_sessions", "workouts", "biometrics_vitals", "lab_results"]
-    return common.union_all([tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("table_name"), "row_count") for n in order])
+    _, labs, ids = _sources_and_users(spark, folder, "canonical-labs")
+    return canonical.canonical_lab_results(labs, ids)
+
+
+def user_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """All canonical vitals: respiratory rates of sleeps and the measures of recoveries."""
+    records, _, ids = _sources_and_users(spark, folder, "canonical-vitals")
+    sleeps = canonical.canonical_sleep_sessions(of_resource(records, "sleeps"), ids)
+    return canonical.canonical_respiratory_vitals(sleeps).unionByName(
+        canonical.canonical_recovery_vitals(of_resource(records, "recoveries"), ids, common.as_of()))
 
 
 def user_vitals_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count, minimum, maximum and mean of each user's canonical vitals by type."""
-    ids = resolve_identities(spark, folder)
-    vitals = canonical.canonical_respiratory_vitals(_sleeps(spark, folder, ids)).unionByName(
-        _recovery_vitals(spark, folder, ids))
-    return (vitals.groupBy("internal_user_id", F.to_date("recorded_at").alias("day"), "type")
+    return (user_vitals(spark, folder).groupBy("internal_user_id", F.to_date("recorded_at").alias("day"), "type")
             .agg(F.count(F.lit(1)).alias("n"), F.min("value_num").alias("min_value"),
                  F.max("value_num").alias("max_value"), F.avg("value_num").alias("mean_value")))
 

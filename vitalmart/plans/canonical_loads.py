@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.times import utc_literal
 from vitalmart.operators import canonical
-from vitalmart.operators import observations as obs
-from vitalmart.operators.records import typed_records
+from vitalmart.operators.records import of_resource
 from vitalmart.plans import common
-from vitalmart.plans.canonical import SLEEP_COLUMNS, WORKOUT_COLUMNS
+from vitalmart.plans.canonical import SLEEP_COLUMNS, WORKOUT_COLUMNS, next_identities, typed_sources, user_of
 from vitalmart.plans.store import TableStore
 from vitalmart.sources import landing
 
@@ -25,17 +24,10 @@ def load(store: TableStore, records: DataFrame, feed: DataFrame, identities: Dat
     Which records were loaded before is read from the narrow table ``loaded_keys``, so a recovery loaded without
     any vital gains none later.
     """
-    typed = {r: store.write(f"typed_{r}", typed_records(records, r)).filter(F.size("reasons") == 0)
-             for r in ("profile", "sleeps", "recoveries", "workouts")}
-    labs = store.write("typed_observations", obs.typed_observations(feed)).filter(F.size("reasons") == 0)
+    records, labs = typed_sources(store, records, feed)
     part = f"load-{store.commits + 1:05d}"
-
-    names = ("email", "first_name", "last_name")
-    whoop = common.union_all([rows.select("user_id", "batch_id", "seq", "fetched_at", *[
-        F.col(c) if r == "profile" else F.lit(None).cast("string").alias(c) for c in names]) for r, rows in typed.items()])
     prior = store.read("user_identity") if store.has("user_identity") else identities
-    ids = store.write("user_identity", canonical.resolve_identities(
-        prior, canonical.user_sightings(whoop, canonical.eligible_lab_rows(labs))))
+    ids = store.write("user_identity", next_identities(prior, records, labs))
 
     def unseen(rows: DataFrame, kind: str, key: str) -> DataFrame:
         if not store.has("loaded_keys"):
@@ -43,11 +35,11 @@ def load(store: TableStore, records: DataFrame, feed: DataFrame, identities: Dat
         seen = store.read("loaded_keys").filter(F.col("kind") == kind).select(F.col("key").alias("_key"))
         return rows.join(seen, F.col(key).cast("string") == F.col("_key"), "left_anti")
 
-    has_user, has_start = F.col("user_id").isNotNull(), F.col("start").isNotNull()
+    named = {r: of_resource(records, r).filter("user_id is not null") for r in ("sleeps", "workouts", "recoveries")}
     fresh = {
-        "sleeps": unseen(typed["sleeps"].filter(has_user & has_start), "sleeps", "id"),
-        "workouts": unseen(typed["workouts"].filter(has_user & has_start), "workouts", "id"),
-        "recoveries": unseen(typed["recoveries"].filter(has_user), "recoveries", "cycle_id"),
+        "sleeps": unseen(named["sleeps"].filter("start is not null"), "sleeps", "id"),
+        "workouts": unseen(named["workouts"].filter("start is not null"), "workouts", "id"),
+        "recoveries": unseen(named["recoveries"], "recoveries", "cycle_id"),
         "observations": unseen(canonical.eligible_lab_rows(labs), "observations", "id"),
     }
     sleeps = canonical.canonical_sleep_sessions(fresh["sleeps"], ids)
@@ -62,20 +54,19 @@ def load(store: TableStore, records: DataFrame, feed: DataFrame, identities: Dat
                              .distinct() for kind, rows in fresh.items()])
     for name, rows in facts.items():
         store.replace(name, rows.withColumn("part", F.lit(part)))
-    store.replace("quarantine", without_a_user(typed, labs).withColumn("part", F.lit(part)))
+    store.replace("quarantine", without_a_user(records, labs).withColumn("part", F.lit(part)))
     store.replace("loaded_keys", keys.withColumn("part", F.lit(part)))
     store.commit()
     return {name: store.read_parts(name, [part]) for name in FACTS}
 
 
-def without_a_user(typed: dict[str, DataFrame], labs: DataFrame) -> DataFrame:
+def without_a_user(records: DataFrame, labs: DataFrame) -> DataFrame:
     """Valid records that name no user, for the quarantine."""
-    row = lambda source, resource, reason: [F.lit(source).alias("source"), "seq", F.lit(resource).alias("resource"),
+    row = lambda source, resource, reason: [F.lit(source).alias("source"), "seq", resource.alias("resource"),
                                             F.array(F.lit(reason)).alias("reasons"), "batch_id", F.col("raw").alias("payload")]
     named = F.coalesce(F.col("subject_reference").startswith("Patient/"), F.lit(False))
-    return common.union_all([
-        *[typed[r].filter("user_id is null").select(*row("wearable", r, "missing:user_id")) for r in ("sleeps", "recoveries", "workouts")],
-        labs.filter(~named).select(*row("lab", "Observation", "missing:subject.reference"))])
+    return records.filter(user_of().isNull()).select(*row("wearable", F.col("resource"), "missing:user_id")).unionByName(
+        labs.filter(~named).select(*row("lab", F.lit("Observation"), "missing:subject.reference")))
 
 
 def fact_keys(facts: dict[str, DataFrame]) -> DataFrame:
@@ -85,10 +76,18 @@ def fact_keys(facts: dict[str, DataFrame]) -> DataFrame:
         (F.col("type") if name == "biometrics_vitals" else F.lit("")).alias("type"), "internal_user_id") for name, df in facts.items()])
 
 
+def canonical_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the canonical tables after one load of everything landed."""
+    store = TableStore(spark, label="canonical")
+    facts = load(store, common.records(spark, folder), common.feed(spark, folder), landing.identity_map(spark, folder))
+    return common.union_all([df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                             for name, df in {"user_identity": store.read("user_identity"), **facts}.items()])
+
+
 def canonical_next_load(spark: SparkSession, folder: str, split: int = common.INCREMENTAL_SPLIT) -> DataFrame:
     """The facts that the batches from June 2025 on add to canonical tables loaded before."""
     store = TableStore(spark, label="canonical-loads")
-    records, feed, known = common.arrivals(spark, folder), common.feed(spark, folder), landing.identity_map(spark, folder)
+    records, feed, known = common.records(spark, folder), common.feed(spark, folder), landing.identity_map(spark, folder)
     earlier = F.col("batch_id") < split
     load(store, records.filter(earlier), feed.filter(earlier), known)
     return fact_keys(load(store, records.filter(~earlier), feed.filter(~earlier), known))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from vitalmart.functions.times import utc_literal
 from vitalmart.operators import observations as obs
 from vitalmart.operators.changes import upsert_last_wins
 from vitalmart.operators.raw_tables import load_raw_tables
+from vitalmart.operators.records import RAW_TABLE_OF, typed_feed
+from vitalmart.plans.store import TableStore
 from vitalmart.session import prepare
 from vitalmart.sources import landing
 
@@ -33,6 +37,11 @@ def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return landing.distinct_arrivals(records(spark, folder))
 
 
+def typed_arrivals(store: TableStore, landed: DataFrame, resources: Sequence[str] = tuple(RAW_TABLE_OF)) -> DataFrame:
+    """Type the landed records once and keep them in the store, by resource, for all later steps of a job."""
+    return store.write("typed_records", typed_feed(landing.distinct_arrivals(landed), resources), partition_by=["resource"])
+
+
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return landing.lab_feed(spark, folder)

@@ -17,7 +17,7 @@ from vitalmart.operators import changes, documents, incremental, quality, report
 from vitalmart.operators import marts as mart_rows
 from vitalmart.operators import observations as obs
 from vitalmart.operators.raw_tables import load_resource, quarantine, raw_value_columns
-from vitalmart.operators.records import KEY_OF, RAW_TABLE_OF, typed_records
+from vitalmart.operators.records import KEY_OF, RAW_TABLE_OF, by_resource
 from vitalmart.operators.reports import decoded_text
 from vitalmart.plans import common
 from vitalmart.plans.marts import MART_BUILDERS, MART_COLUMNS
@@ -71,12 +71,10 @@ class DailyRuns:
 
     def typed(self, resource: str) -> DataFrame:
         """Records of a resource with their reasons, typed once and kept on storage for all runs of this process."""
-        if resource not in self._typed:
-            if resource == "observations":
-                rows = obs.typed_observations(self.feed).withColumnRenamed("received_at", "fetched_at")
-            else:
-                rows = typed_records(self.records, resource)
-            self._typed[resource] = self.store.write(f"typed_{resource}", rows)
+        if not self._typed:
+            labs = obs.typed_observations(self.feed).withColumnRenamed("received_at", "fetched_at")
+            self._typed = by_resource(common.typed_arrivals(self.store, self.records))
+            self._typed["observations"] = self.store.write("typed_observations", labs)
         return self._typed[resource]
 
     def valid(self, resource: str) -> DataFrame:

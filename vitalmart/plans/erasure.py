@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.functions.json_fields import Field, typed_value, with_parsed
-from vitalmart.plans import canonical, common, marts
+from vitalmart.plans import canonical_loads, common, marts
 from vitalmart.plans.store import TableStore
 from vitalmart.session import new_run_dir, prepare
 from vitalmart.sources import landing
@@ -71,7 +71,7 @@ def erase(spark: SparkSession, folder: str, account: int, patient: str) -> tuple
     if not left.isEmpty():
         raise RuntimeError("rows of the person are left")
     store.write_all(marts.first_build(spark, clean))
-    canonical.canonical_tables(spark, clean, store)
+    canonical_loads.load(store, common.records(spark, clean), common.feed(spark, clean), landing.identity_map(spark, clean))
     return removed, clean
 
 

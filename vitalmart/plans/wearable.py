@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,12 @@ from vitalmart.operators.raw_tables import (
     load_raw_tables,
     load_resource,
     quarantine,
-    release,
     table_keys,
-    typed_by_resource,
 )
 from vitalmart.operators.records import (
     ACTIVITY_RESOURCES,
     RAW_TABLE_OF,
+    by_resource,
     flattened,
     typed_records,
     value_columns,
@@ -76,8 +77,8 @@ def flatten_workouts(spark: SparkSession, folder: str) -> DataFrame:
 def route_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed record with the raw table its resource loads; unknown resources dropped.
 
-    The routed rows are also written partitioned by resource, the layout later
-    jobs read so that a resource filter prunes whole folders.
+    The routed rows are written partitioned by resource, so that a reader of one
+    resource opens its folder only.
     """
     mapping = F.create_map(*[F.lit(x) for kv in RAW_TABLE_OF.items() for x in kv])
     routed = (common.arrivals(spark, folder)
@@ -138,71 +139,57 @@ def ingest_wearable_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed batch into the six raw tables, with quarantine and audit written."""
     recs = common.records(spark, folder)
     store = TableStore(spark, label="ingest")
-    typed = typed_by_resource(recs)
+    typed = by_resource(common.typed_arrivals(store, recs))
     tables = store.write_all({RAW_TABLE_OF[r]: df for r, df in load_raw_tables(recs, typed=typed).items()})
     store.write("quarantine", quarantine(recs, typed=typed))
     store.write("ingest_audit", audit_rows(recs, typed=typed))
-    release(typed)
     return table_keys({r: tables[RAW_TABLE_OF[r]] for r in RAW_TABLE_OF})
 
 
-def scan_resource_window_rows(recs: DataFrame, resources: list[str], since: str, until: str) -> DataFrame:
-    """Landed records of the chosen resources whose start lies in ``[since, until)``.
+def window_rows(typed: Mapping[str, DataFrame], resources: Sequence[str], since: str, until: str) -> dict[str, DataFrame]:
+    """Typed records of the chosen resources whose start lies in ``[since, until)``.
 
-    Profile and body ignore the window.  Recoveries carry no start of their own and
-    use the start of their cycle (the latest valid cycle arrival).  An unknown
-    resource name is an error.
+    Profile and body ignore the window.  Recoveries carry no start of their own and use the start of their cycle (the
+    latest valid cycle arrival), so ``typed`` must hold the cycles for them.
     """
+    inside = changes.in_window(F.col("start"), utc_literal(since), utc_literal(until))
+    rows = {r: typed[r].filter(inside) if r in ("cycles", "sleeps", "workouts") else typed[r] for r in resources}
+    if "recoveries" in rows:
+        cycles = load_resource(None, "cycles", typed=typed["cycles"]).filter(inside).select(F.col("id").alias("cycle_id"))
+        rows["recoveries"] = rows["recoveries"].join(cycles, "cycle_id", "left_semi")
+    return rows
+
+
+def typed_for_window(store: TableStore, recs: DataFrame, resources: Sequence[str]) -> dict[str, DataFrame]:
+    """The chosen resources, and the cycles that recoveries need, typed in one pass.  An unknown name is an error."""
     unknown = [r for r in resources if r not in RAW_TABLE_OF]
     if unknown:
         raise ValueError(f"unknown resources: {unknown}")
-    lo, hi = utc_literal(since), utc_literal(until)
-    rows = common.union_all([
-        typed_records(recs, r).select("seq", "batch_id", F.lit(r).alias("resource"), F.col("raw").alias("payload"),
-                                      *([F.col("start")] if r in ("cycles", "sleeps", "workouts") else
-                                        [F.lit(None).cast("timestamp").alias("start")]),
-                                      *([F.col("cycle_id")] if r == "recoveries" else
-                                        [F.lit(None).cast("bigint").alias("cycle_id")]))
-        for r in resources])
-    parts = []
-    timed = [r for r in resources if r in ("cycles", "sleeps", "workouts")]
-    if timed:
-        parts.append(rows.filter(F.col("resource").isin(*timed) & changes.in_window(F.col("start"), lo, hi)))
-    untimed = [r for r in resources if r in ("profile", "body")]
-    if untimed:
-        parts.append(rows.filter(F.col("resource").isin(*untimed)))
-    if "recoveries" in resources:
-        cycle_starts = load_resource(recs, "cycles").select(F.col("id").alias("cycle_id"),
-                                                            F.col("start").alias("cycle_start"))
-        rec = rows.filter(F.col("resource") == "recoveries").join(cycle_starts, "cycle_id")
-        parts.append(rec.filter(changes.in_window(F.col("cycle_start"), lo, hi)).drop("cycle_start"))
-    return common.union_all(parts).select("seq", "batch_id", "resource", "payload")
+    needed = sorted({*resources, *(["cycles"] if "recoveries" in resources else [])})
+    return by_resource(common.typed_arrivals(store, recs, needed), needed)
 
 
 def scan_resource_window(spark: SparkSession, folder: str) -> DataFrame:
     """Records of cycles, sleeps, workouts, recoveries and profile starting in March 2025."""
-    return scan_resource_window_rows(common.arrivals(spark, folder),
-                                     ["cycles", "sleeps", "workouts", "recoveries", "profile"],
-                                     "2025-03-01T00:00:00Z", "2025-04-01T00:00:00Z")
+    resources = ["cycles", "sleeps", "workouts", "recoveries", "profile"]
+    typed = typed_for_window(TableStore(spark, label="window-scan"), common.records(spark, folder), resources)
+    rows = window_rows(typed, resources, "2025-03-01T00:00:00Z", "2025-04-01T00:00:00Z")
+    return common.union_all([df.select("seq", "batch_id", F.lit(r).alias("resource"), F.col("raw").alias("payload")) for r, df in rows.items()])
 
 
-def ingest_window(spark: SparkSession, recs: DataFrame, resources: list[str], since: str, until: str,
-                  store: TableStore) -> dict[str, DataFrame]:
+def ingest_window(recs: DataFrame, resources: Sequence[str], since: str, until: str, store: TableStore) -> dict[str, DataFrame]:
     """Load the chosen resources for a start window into raw tables; others stay empty."""
-    picked = scan_resource_window_rows(recs, resources, since, until).select("seq")
-    chosen = recs.join(picked.distinct(), "seq", "left_semi")
-    tables = load_raw_tables(chosen, resources)
-    store.write("quarantine", quarantine(chosen, resources))
-    store.write("ingest_audit", audit_rows(common.landing.distinct_arrivals(chosen), resources))
-    return store.write_all({RAW_TABLE_OF[r]: df for r, df in tables.items()})
+    chosen = window_rows(typed_for_window(store, recs, resources), resources, since, until)
+    store.write("quarantine", quarantine(recs, resources, chosen))
+    store.write("ingest_audit", audit_rows(recs, resources, chosen))
+    return store.write_all({RAW_TABLE_OF[r]: df for r, df in load_raw_tables(recs, resources, typed=chosen).items()})
 
 
 def ingest_wearable_window(spark: SparkSession, folder: str) -> DataFrame:
     """Sleeps, workouts and recoveries of March 2025 loaded into empty raw tables."""
     resources = ["sleeps", "workouts", "recoveries"]
-    store = TableStore(spark, label="window")
-    written = ingest_window(spark, common.records(spark, folder), resources, "2025-03-01T00:00:00Z",
-                            "2025-04-01T00:00:00Z", store)
+    written = ingest_window(common.records(spark, folder), resources, "2025-03-01T00:00:00Z", "2025-04-01T00:00:00Z",
+                            TableStore(spark, label="window"))
     return table_keys({r: written[RAW_TABLE_OF[r]] for r in resources})
 
 
