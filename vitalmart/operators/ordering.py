@@ -1,4 +1,4 @@
-"""Dense 1-based positions over a global order without a single-task window."""
+"""Global orders without a single-task window: dense positions, and long series spread over partitions."""
 
 from __future__ import annotations
 
@@ -39,3 +39,13 @@ def ordered_index(df: DataFrame, order: Sequence[str], name: str, offset: int =
     return (numbered.join(F.broadcast(base), "_pid")
             .withColumn(name, F.col("_base") + F.col("_row") + 1)
             .drop("_pid", "_row", "_base"))
+
+
+def spread_series(df: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort rows by series and ``order`` over all partitions, with the partition in ``_part``.
+
+    A long series then lies in several partitions, in order.  The rows are checkpointed, so ``_part`` stays the same
+    when they are read again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*series, *order).withColumn("_part", F.spark_partition_id()).checkpoint()

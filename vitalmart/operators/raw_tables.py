@@ -50,7 +50,7 @@ def load_resource(records: DataFrame | None, resource: str, current: DataFrame |
     return merge(current, typed.filter(F.size("reasons") == 0), [KEY_OF[resource]], raw_value_columns(resource))
 
 
-def load_raw_tables(records: DataFrame, resources: Iterable[str] = tuple(RAW_TABLE_OF),
+def load_raw_tables(records: DataFrame | None, resources: Iterable[str] = tuple(RAW_TABLE_OF),
                     current: Mapping[str, DataFrame] | None = None,
                     typed: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Next versions of the raw tables of ``resources``, keyed by resource name."""

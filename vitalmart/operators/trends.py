@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalmart.session import checkpoint_root
+from vitalmart.operators.ordering import spread_series
 
 # Sums of energy are exact, so taking back what was added leaves nothing behind.
 EXACT = "decimal(38,12)"
@@ -99,13 +99,12 @@ def result_changes(results: DataFrame) -> DataFrame:
     Rows are sorted over all partitions, so a long series spreads over several.  The last result of a series in
     one partition is carried to its first result in the next.
     """
-    checkpoint_root(results.sparkSession)
     values = ["raw_id", "value_num", "unit", "abnormal_flag"]
     rows = results.filter("patient_id is not null and code is not null and collected_at is not null").select(
         "patient_id", "code", "collected_at", *values)
     order = ["collected_at", "raw_id"]
-    rows = rows.repartitionByRange("patient_id", "code", *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     series = ["patient_id", "code"]
+    rows = spread_series(rows, series, order)
     held = F.struct(*values)
     here = Window.partitionBy(*series, "_part").orderBy(*order)
     rows = rows.withColumn("_before", F.lag(held).over(here)).withColumn("_first", F.row_number().over(here) == 1)
