@@ -51,6 +51,13 @@ def test_wearable_stream_restarts(spark, tmp_path, landed):
     assert set(tables) == set(RAW_TABLE_OF) and strains(tables) == [(1, 2.0), (2, 6.0)]
 
 
+def test_wearable_stream_merges_many_files_once(spark, tmp_path, landed):
+    for seq in range(1, 7):
+        landed.filter(F.col("seq") == seq).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    assert strains(stream_wearable(spark, f"{tmp_path}/in", TableStore(spark, root=f"{tmp_path}/out"))) == [(1, 2.0), (2, 6.0)]
+    assert len(list((tmp_path / "out/tables/cycles").iterdir())) == 1
+
+
 def test_report_stream_restarts(spark, tmp_path):
     line = "GLUCOSE            {}           65-99           mg/dL\n"
     none = spark.createDataFrame([], schemas.DOCUMENT_STORE)

@@ -4,6 +4,10 @@ Both streams use ``foreachBatch`` with the same pure functions as the batch
 jobs.  The merges are keyed, ordered by ``(batch_id, seq)`` and idempotent, so a
 micro-batch replayed after a restart from the checkpoint changes nothing, and
 any split of the input into micro-batches ends in the same tables.
+
+A wearable micro-batch only writes what it brings, so its cost does not grow with the tables.
+Readers merge these rows into the tables (``wearable_tables``), and
+a drained stream merges them once for good.
 """
 
 from __future__ import annotations
@@ -14,10 +18,14 @@ from pyspark.sql import functions as F
 from vitalmart import schemas
 from vitalmart.operators import documents, reports
 from vitalmart.operators.raw_tables import load_raw_tables, quarantine, table_keys
-from vitalmart.operators.records import RAW_TABLE_OF
+from vitalmart.operators.records import RAW_TABLE_OF, by_resource, typed_feed
 from vitalmart.plans.store import TableStore
 from vitalmart.session import prepare
 
+# Landed files are taken up to this size at a time, however many they are.
+BYTES_PER_TRIGGER = 256 * 2**20
+ARRIVALS = "wearable_arrivals/"
+
 
 def _drain(query) -> None:
     query.awaitTermination()
@@ -25,26 +33,39 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def stream_wearable(spark: SparkSession, source_path: str, store: TableStore,
-                    files_per_trigger: int = 1) -> dict[str, DataFrame]:
+def _landed(spark: SparkSession, schema, source_path: str) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(source_path)
+
+
+def wearable_tables(store: TableStore) -> dict[str, DataFrame]:
+    """The six raw tables with the arrivals of every finished micro-batch."""
+    current = {r: store.read(RAW_TABLE_OF[r]) for r in RAW_TABLE_OF} if store.has("cycles") else None
+    if current and not store.names(ARRIVALS):
+        return current
+    schema = typed_feed(store.spark.createDataFrame([], schemas.WEARABLE_RECORDS)).schema
+    return load_raw_tables(None, current=current, typed=by_resource(store.read_group(ARRIVALS, schema)))
+
+
+def stream_wearable(spark: SparkSession, source_path: str, store: TableStore) -> dict[str, DataFrame]:
     """Upsert the six raw tables from a Parquet file stream until it is drained."""
     prepare(spark)
-    stream = (spark.readStream.schema(schemas.WEARABLE_RECORDS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        current = {r: store.read(RAW_TABLE_OF[r]) for r in RAW_TABLE_OF} if store.has("cycles") else None
-        tables = load_raw_tables(batch, current=current)
-        for r, df in tables.items():
-            store.write(RAW_TABLE_OF[r], df)
-        store.write(f"quarantine/epoch={epoch}", quarantine(batch).dropDuplicates(["source", "seq"]))
+        typed = store.write(f"{ARRIVALS}epoch={epoch}", typed_feed(batch))
+        rejected = quarantine(None, typed=by_resource(typed))
+        store.write(f"quarantine/epoch={epoch}", rejected.dropDuplicates(["source", "seq"]))
         store.commit()
 
-    query = (stream.writeStream.foreachBatch(upsert)
+    query = (_landed(spark, schemas.WEARABLE_RECORDS, source_path).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{store.root}/checkpoints/wearable")
              .trigger(availableNow=True).start())
     _drain(query)
-    return {r: store.read(RAW_TABLE_OF[r]) for r in RAW_TABLE_OF}
+    if store.names(ARRIVALS):
+        for r, df in wearable_tables(store).items():
+            store.write(RAW_TABLE_OF[r], df)
+        store.forget(ARRIVALS)
+        store.commit()
+    return wearable_tables(store)
 
 
 def stream_reports(spark: SparkSession, source_path: str, store_table: DataFrame, tables: TableStore,
