@@ -66,3 +66,14 @@ def test_report_stream_restarts(spark, tmp_path):
         spark.createDataFrame([(f"landing/reports/{n}.pdf", None, len(content), content, "p")], schemas.REPORT_FILES).write.mode("append").parquet(f"{tmp_path}/in")
         out = stream_reports(spark, f"{tmp_path}/in", none, TableStore(spark, root=f"{tmp_path}/out"))
     assert out.select("sha256").distinct().count() == 2 == out.count()
+
+
+def test_report_stream_writes_the_store_once(spark, tmp_path):
+    none = spark.createDataFrame([], schemas.DOCUMENT_STORE)
+    for n in range(5):
+        spark.createDataFrame([(f"landing/reports/{n}.pdf", None, 1, str(n % 4).encode(), "p")], schemas.REPORT_FILES).write.mode("append").parquet(f"{tmp_path}/in")
+    tables = TableStore(spark, root=f"{tmp_path}/out")
+    stream_reports(spark, f"{tmp_path}/in", none, tables)
+    assert tables.read("lab_pdfs").filter("parsed_at is not null").count() == 4
+    # the store before the first start, and the one after the drain
+    assert len(list((tmp_path / "out/tables/lab_pdfs").iterdir())) == 2

@@ -5,8 +5,8 @@ jobs.  The merges are keyed, ordered by ``(batch_id, seq)`` and idempotent, so a
 micro-batch replayed after a restart from the checkpoint changes nothing, and
 any split of the input into micro-batches ends in the same tables.
 
-A wearable micro-batch only writes what it brings, so its cost does not grow with the tables.
-Readers merge these rows into the tables (``wearable_tables``), and
+A micro-batch only writes what it brings, so its cost does not grow with the tables.
+Readers merge these rows into the tables (``wearable_tables``, ``stored_documents``), and
 a drained stream merges them once for good.
 """
 
@@ -25,6 +25,7 @@ from vitalmart.session import prepare
 # Landed files are taken up to this size at a time, however many they are.
 BYTES_PER_TRIGGER = 256 * 2**20
 ARRIVALS = "wearable_arrivals/"
+ADDED_DOCUMENTS = "added_documents/"
 
 
 def _drain(query) -> None:
@@ -68,6 +69,12 @@ def stream_wearable(spark: SparkSession, source_path: str, store: TableStore) ->
     return wearable_tables(store)
 
 
+def stored_documents(tables: TableStore, but: str | None = None) -> DataFrame:
+    """The document store with the documents of every finished micro-batch, or without those of one, ``but``."""
+    held = tables.read("lab_pdfs")
+    return held.unionByName(tables.read_group(ADDED_DOCUMENTS, held.schema, but))
+
+
 def stream_reports(spark: SparkSession, source_path: str, store_table: DataFrame, tables: TableStore,
                    folder: str = "landing/reports", as_of: str = "2025-07-22T01:00:00Z") -> DataFrame:
     """Store each newly landed report once and extract its observations, per micro-batch.
@@ -80,23 +87,25 @@ def stream_reports(spark: SparkSession, source_path: str, store_table: DataFrame
     if not tables.has("lab_pdfs"):
         tables.write("lab_pdfs", store_table.select(*documents.STORE_COLUMNS))
         tables.commit()
-    stream = (spark.readStream.schema(schemas.REPORT_FILES).option("maxFilesPerTrigger", 1).parquet(source_path))
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        current = tables.read("lab_pdfs")
-        new_docs = documents.store_documents(current, documents.scan_report_files(batch, folder))
+        added = f"{ADDED_DOCUMENTS}epoch={epoch}"
+        # a replayed micro-batch finds its own documents new again
+        held = stored_documents(tables, but=added)
+        new_docs = documents.store_documents(held, documents.scan_report_files(batch, folder))
         new_docs = tables.write(f"new_documents/epoch={epoch}", new_docs)
-        extracted = reports.report_observations(new_docs)
-        tables.write(f"report_observations/epoch={epoch}", extracted)
-        stored = current.unionByName(new_docs)
-        tables.write("lab_pdfs", documents.mark_documents_parsed(stored, new_docs.select("sha256"),
-                                                                 utc_literal(as_of)))
+        tables.write(f"report_observations/epoch={epoch}", reports.report_observations(new_docs))
+        tables.write(added, documents.mark_documents_parsed(new_docs, new_docs.select("sha256"), utc_literal(as_of)))
         tables.commit()
 
-    query = (stream.writeStream.foreachBatch(ingest)
+    query = (_landed(spark, schemas.REPORT_FILES, source_path).writeStream.foreachBatch(ingest)
              .option("checkpointLocation", f"{tables.root}/checkpoints/reports")
              .trigger(availableNow=True).start())
     _drain(query)
+    if tables.names(ADDED_DOCUMENTS):
+        tables.write("lab_pdfs", stored_documents(tables))
+        tables.forget(ADDED_DOCUMENTS)
+        tables.commit()
     schema = reports.report_observations(store_table.select(*documents.STORE_COLUMNS)).schema
     return tables.read_group("report_observations/", schema)
 
