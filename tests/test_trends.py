@@ -60,6 +60,13 @@ def test_baselines_match_all_pairs(spark):
     assert trends.baselines(table).count() == len(rows)
 
 
+def test_baselines_are_running_sums(spark):
+    """A frame that moves at both ends is summed anew for each row, which takes far too long for a user with many readings."""
+    table = spark.createDataFrame([], "raw_source_id string, type string, internal_user_id long, recorded_at timestamp, value_num double")
+    plan = trends.baselines(table)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding$()") > 0
+
+
 def test_shared_emails(spark):
     people = [(1, "whoop", "10", " A@x.org"), (2, "whoop", "11", "a@X.org\t"), (3, "quest", "p", None), (4, "quest", "q", "a@x.org"), (5, "whoop", "12", " "), (6, "quest", "r", "")]
     contacts = [(1, "p", "old@x.org", None), (2, "p", "A@X.ORG", None), (3, "p", "a@x.org ", None), (4, "gone", "a@x.org", None)]

@@ -65,16 +65,26 @@ def latest_totals(history: DataFrame, batch: int | None = None) -> DataFrame:
 def baselines(vitals: DataFrame) -> DataFrame:
     """Each reading with the number and mean of the same user's readings of its type in the 30 days before it.
 
-    Series are cut into slices of 30 days.  A slice also sees the readings of the one before it, so every window
-    is complete, and no task holds more than two slices of a series.
+    Series are cut into slices of 30 days, and each reading also stands in the next slice, 30 days later.  The
+    readings before a time ``t`` are then those of its own slice before ``t`` and the moved ones from ``t`` on.  Both
+    are running sums from an end of the slice, so the work does not grow with the number of readings in 30 days.
     """
     width = BASELINE_DAYS * 86_400_000_000
     at = F.unix_micros("recorded_at")
     own = F.floor(at / width)
-    rows = vitals.withColumn("_at", at).withColumn("_own", own).withColumn("_slice", F.explode(F.array(own, own + 1)))
-    before = Window.partitionBy("internal_user_id", "type", "_slice").orderBy("_at").rangeBetween(-width, -1)
-    return rows.select("*", F.count("value_num").over(before).alias("n_before"), F.avg("value_num").over(before).alias("baseline_mean")).filter(
-        "_slice = _own").select("raw_source_id", "type", "internal_user_id", "recorded_at", "value_num", "n_before", "baseline_mean")
+    rows = vitals.withColumn("_own", own).withColumn("_p", F.explode(F.array(
+        F.struct(own.alias("slice"), at.alias("at")), F.struct((own + 1).alias("slice"), (at + width).alias("at")))))
+    rows = rows.select("*", F.col("_p.slice").alias("_slice"), F.col("_p.at").alias("_at"))
+    series = Window.partitionBy("internal_user_id", "type", "_slice")
+    before = series.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    onward = series.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    here = F.when(F.col("_slice") == F.col("_own"), F.col("value_num"))
+    moved = F.when(F.col("_slice") != F.col("_own"), F.col("value_num"))
+    n = F.count(here).over(before) + F.count(moved).over(onward)
+    total = F.coalesce(F.sum(here).over(before), F.lit(0.0)) + F.coalesce(F.sum(moved).over(onward), F.lit(0.0))
+    return rows.select("*", n.alias("n_before"), total.alias("_total")).filter("_slice = _own").select(
+        "raw_source_id", "type", "internal_user_id", "recorded_at", "value_num", "n_before",
+        F.when(F.col("n_before") > 0, F.col("_total") / F.col("n_before")).alias("baseline_mean"))
 
 
 def shared_emails(identities: DataFrame, contacts: DataFrame) -> DataFrame:
