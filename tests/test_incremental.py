@@ -66,3 +66,24 @@ def test_replace_by_key_keeps_batch_duplicates_and_new_columns(spark):
     batch = spark.createDataFrame([("b", 3, 1.0), ("b", 4, 2.0), ("c", 5, 3.0)], "key string, x int, y double")
     merged = incremental.incremental_replace_by_key(target, batch, "key")
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 1, None), ("b", 3, 1.0), ("b", 4, 2.0), ("c", 5, 3.0)]
+
+
+def test_lookback_loads_match_loads_one_by_one(spark):
+    """Made-up versions whose times move by days, so that the mark also moves down."""
+    rng, day, loads = random.Random(1609), dt.timedelta(days=1), range(1, 9)
+    versions = []
+    for key in range(15):
+        cks = sorted(rng.sample(range(9), rng.randint(1, 4)))
+        for ck, following in zip(cks, [*cks[1:], None]):
+            moved = None if rng.random() < 0.05 else dt.datetime(2025, 1, 1) + day * (cks[0] + rng.choice([0, 0, 1, 2, 9, -4]))
+            versions.append((key, moved, ck, following))
+    mart = {k: (t, ck) for k, t, ck, _ in versions if ck == 0}
+    marks = []
+    for i in loads:
+        marks.append(max(t for t, _ in mart.values() if t))
+        mart |= {k: (t, ck) for k, t, ck, after in versions
+                 if ck <= i and (after is None or after > i) and t and t > marks[-1] - 3 * day}
+    assert marks != sorted(marks)
+    rows = spark.createDataFrame(versions, "k long, t timestamp, ck long, next_ck long")
+    got = incremental.replay_lookback_loads(rows, "k", "t", 3 * day).collect()
+    assert sorted((r["k"], r["ck"]) for r in got) == sorted((k, ck) for k, (_, ck) in mart.items())

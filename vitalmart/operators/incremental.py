@@ -3,7 +3,8 @@
 A load keeps staged rows strictly after the mart's current maximum time (one
 mark shared by all users), deletes mart rows whose key is in the batch and
 appends the batch, duplicates and all.  ``replay_loads`` computes the result of a
-whole sequence of daily loads in one pass instead of one job per day.
+whole sequence of daily loads in one pass instead of one job per day, and
+``replay_lookback_loads`` does so for loads that look back before the mark.
 """
 
 from __future__ import annotations
@@ -120,3 +121,41 @@ def replay_loads(versions: DataFrame, to_mart: Callable[[DataFrame, Sequence[str
               .drop("_touch", "last_sel"))
     first = rows.filter(F.col("start_idx") == 0).join(last_touch.select(key), key, "left_anti")
     return first.unionByName(loaded)
+
+
+def _picked(rows: DataFrame, lows: list[int], checkpoints: list[int], time_col: str) -> DataFrame:
+    """Versions that some load picks up, with the first such load in ``_load`` (0 is the first build).
+
+    Load ``i`` takes the versions current then whose time exceeds ``lows[i - 1]``, in microseconds.
+    """
+    position = lambda ck: F.array_position(F.lit(checkpoints).cast("array<bigint>"), F.col(ck)).cast("int")
+    start, end = F.greatest(position("ck"), F.lit(1)), F.coalesce(position("next_ck") - 1, F.lit(len(checkpoints)))
+    low = F.lit(lows).cast("array<bigint>")
+    taken = F.filter(F.sequence(start, end), lambda i: F.element_at(low, i) < F.unix_micros(time_col))
+    first = F.when(F.col("ck") == 0, 0).when(start <= end, F.get(taken, F.lit(0)))
+    return rows.withColumn("_load", first).filter("_load is not null")
+
+
+def replay_lookback_loads(rows: DataFrame, key: str, time_col: str, lookback: dt.timedelta) -> DataFrame:
+    """Final mart after a first build at checkpoint 0 and one load with a lookback per later checkpoint.
+
+    ``rows`` are staged versions with ``ck`` and ``next_ck``, kept on storage, as they are read more than once.  With a
+    lookback the mark can move down, so each mark depends on what the loads before it left in the mart.  All marks
+    are therefore computed together from the keys and times, again and again until they stay the same.  The first
+    build's mark is right from the start and each turn makes at least the next one right; mostly two turns do.
+    """
+    checkpoints = [r[0] for r in rows.filter("ck > 0").select("ck").distinct().orderBy("ck").collect()]
+    back = lookback // dt.timedelta(microseconds=1)
+    lows, before = [-2**63] * len(checkpoints), None
+    following = F.lead("_load").over(Window.partitionBy(key).orderBy("ck"))
+    while lows != before:
+        # a version stays in the mart from the load that picks it up until one picks up a later version of its key
+        held = _picked(rows.select(key, time_col, "ck", "next_ck"), lows, checkpoints, time_col).withColumn("_until", following)
+        peaks = held.groupBy("_load", "_until").agg(F.max(F.unix_micros(time_col)).alias("peak")).filter("peak is not null").collect()
+        marks = [max((r["peak"] for r in peaks if r["_load"] <= i and (r["_until"] is None or i < r["_until"])), default=0)
+                 for i in range(len(checkpoints))]
+        lows, before = [m - back for m in marks], lows
+    picked = _picked(rows, lows, checkpoints, time_col).drop("_load")
+    last = picked.groupBy(key).agg(F.max("ck").alias("_last"))
+    replaced = picked.filter("next_ck is not null").join(last, key).filter("ck = _last").select(picked.columns)
+    return picked.filter("next_ck is null").unionByName(replaced)
