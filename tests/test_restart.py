@@ -44,6 +44,12 @@ def test_ingest_goes_on_after_the_last_finished_batch(spark, tmp_path, landed):
     assert sorted(r["seq"] for r in job.store.read("quarantine").collect()) == [2, 6]
 
 
+def test_ingest_keeps_the_records_it_typed(spark, tmp_path, landed):
+    job = BatchIngest(spark, TableStore(spark, root=str(tmp_path)))
+    job.run(landed)
+    assert sorted({r["seq"] for r in job.store.read("typed_records").collect()}) == [1, 2, 3, 4, 5, 6]
+
+
 def test_wearable_stream_restarts(spark, tmp_path, landed):
     for batch in (1, 2, 3):
         landed.filter(F.col("batch_id") == batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
