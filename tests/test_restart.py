@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalmart import schemas
-from vitalmart.operators.records import RAW_TABLE_OF
+from vitalmart.functions.times import utc_literal
+from vitalmart.operators.raw_tables import load_raw_tables
+from vitalmart.operators.records import ACTIVITY_RESOURCES, RAW_TABLE_OF
+from vitalmart.plans import common
 from vitalmart.plans.jobs import BatchIngest
 from vitalmart.plans.store import TableStore
+from vitalmart.plans.wearable import refresh_window
 from vitalmart.streaming.ingest import stream_reports, stream_wearable
 
 
@@ -50,6 +54,13 @@ def test_ingest_keeps_the_records_it_typed(spark, tmp_path, landed):
     assert sorted({r["seq"] for r in job.store.read("typed_records").collect()}) == [1, 2, 3, 4, 5, 6]
 
 
+def test_window_refresh_takes_typed_records(spark, tmp_path, landed):
+    typed = common.typed_records(TableStore(spark, root=str(tmp_path)), landed, ACTIVITY_RESOURCES)
+    before = load_raw_tables(None, ACTIVITY_RESOURCES, typed={r: rows.filter("batch_id < 3") for r, rows in typed.items()})
+    day = utc_literal("2025-01-01T00:00:00Z"), utc_literal("2025-01-02T00:00:00Z")
+    assert strains(before) == [(1, 2.0), (2, 5.0)] and strains(refresh_window(typed, before, *day, fetch_until=3)) == [(1, 2.0), (2, 6.0)]
+
+
 def test_wearable_stream_restarts(spark, tmp_path, landed):
     for batch in (1, 2, 3):
         landed.filter(F.col("batch_id") == batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
