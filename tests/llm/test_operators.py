@@ -65,6 +65,26 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(r[0] for r in left.collect() if r[0]) == sorted({i for i, g in group.items() if i == g})
 
 
+def test_many_near_copies_do_not_make_all_pairs(spark, monkeypatch):
+    r, base = random.Random(8), [f"w{k}" for k in range(150)]
+    texts = [" ".join(w if k not in cut else f"v{r.randrange(3)}" for k, w in enumerate(base)) for i in range(240) for cut in [r.sample(range(150), i % 8)]]
+    sets = [{tuple(t[k:k + 5]) for k in range(146)} for t in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for _ in range(3):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    tables, compared, stored, verified = [], [], shingle_join.stored, shingle_join.verified
+    monkeypatch.setattr(shingle_join, "PART_BYTES", 1 << 10)
+    monkeypatch.setattr(shingle_join, "stored", lambda df, label: tables.append(stored(df, label)) or tables[-1])
+    monkeypatch.setattr(shingle_join, "verified", lambda pairs, grams: compared.append(pairs.count()) or verified(pairs, grams))
+    found = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {i: c for i, _, c in found.collect()} == dict(enumerate(group))
+    assert tables[0].count() == len(texts)  # whatever the number of fragments
+    assert compared[1] < 10 * len(texts)  # left after the first comparisons
+
+
 def test_repeated_passages_match_brute_force(docs):
     first, want = {}, Counter()
     for i, text in sorted(rows_of(docs), key=lambda r: (r[0] is None, r[0] or 0)):

@@ -1,25 +1,29 @@
 """Near-duplicate documents: Jaccard join on word n-grams, with the n-gram order cut into fragments.
 
 1. The order of all n-grams is cut into fragments, and each fragment is looked at by itself: which of its
-   n-grams occur in one set only?  A document needs 80% of its n-grams elsewhere to have a partner, so most
-   documents end here.  Equal sets count as one.
+   n-grams occur in one set only?  The answers go back to the documents' batches, one bit for each n-gram.
+   A document needs 80% of its n-grams elsewhere to have a partner, so most documents end here.
 2. For the rest, n-grams are ordered by frequency.  Two similar sets share one of their rarest (the prefix).
-   Documents that share it are first compared with the cleanest one and a few others.  Only those that are
-   still in different groups are then compared with each other, so a large group of near copies does not
-   cause all of its pairs.
+   Documents that share it are first compared with the one whose n-grams are the most usual and a few others.
+   Only those that are still in different groups are then compared with each other, and only by the first
+   n-gram they can have in common: the rarer ones before it count as differences.  So a large group of near
+   copies does not cause all of its pairs.
 3. A pair's overlap is counted in each fragment separately and summed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmart.llm.components import components
 from vitalmart.llm.tables import stored
-from vitalmart.llm.texts import blob, flat_bytes, joined, map_batches, mix, span_hashes, word_bounds
+from vitalmart.llm.texts import blob, by_size, flat_bytes, joined, map_batches, mix, span_hashes, word_bounds
 
 WORDS = 5
 PART_BYTES = 16 << 20
@@ -63,14 +67,18 @@ def digests(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out[0], out[1]
 
 
-def _parts(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
-    """One row for each fragment with the batch's n-grams, and one that describes its documents."""
+def _lists(batch: pa.RecordBatch, bits: int, name: int) -> pa.RecordBatch:
+    """One row that describes the batch's documents, and one for each fragment with its n-grams.
+
+    N-grams that one set of the batch has are listed; the first row tells whose they are, fragment by fragment.
+    Those that several have are counted here, and listed so that other batches learn of them.
+    """
     grams, bounds = shingle_sets(batch.column("text"))
     one, two = digests(grams, bounds)
     sizes = np.diff(bounds)
     _, keep, own = np.unique(one, return_index=True, return_inverse=True)
     kept = np.repeat(np.isin(np.arange(len(one)), keep), sizes)  # one document of each set
-    owner = np.repeat(np.arange(len(one)), sizes)[kept]
+    owner = np.repeat(np.arange(len(one), dtype=np.uint32), sizes)[kept]
     grams = grams[kept]
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
@@ -78,52 +86,41 @@ def _parts(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     new[1:] = ranked[1:] != ranked[:-1]
     alone = new.copy()
     alone[:-1] &= new[1:]
-    shared = np.zeros(len(grams), bool)
-    shared[order] = ~alone
-    here = np.bincount(owner[shared], minlength=len(one))[keep[own]]
-    part = (grams >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
-    short = (grams >> np.uint64(32 - bits)).astype(np.uint32)
-    common = ranked[new & ~alone]
-    common_part = (common >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(common), np.int64)
-    rows = [(-1 - int(abs(int(one[0])) % (1 << bits)), blob(one), blob(sizes), blob(two), blob(here),
-             blob(batch.column("doc_id").cast(pa.int64()).fill_null(-1 << 63).to_numpy(zero_copy_only=False)))]
-    single = np.flatnonzero(~shared)
-    single = single[np.argsort(part[single], kind="stable")]
-    cuts = np.searchsorted(part[single], np.arange((1 << bits) + 1))
-    for p in np.union1d(part[single], common_part):  # fragments without n-grams of this batch get no row
-        own_rows = single[cuts[p]:cuts[p + 1]]
-        who, count = np.unique(owner[own_rows], return_counts=True)
-        rows.append((int(p), blob(one[who]), blob(count), blob(short[own_rows]), blob((common[common_part == p] >> np.uint64(32 - bits)).astype(np.uint32)), b""))
-    kinds = [pa.int64()] + [pa.binary()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "a", "b", "c", "d", "e"])
+    here = np.bincount(owner[order[~alone]], minlength=len(one))[keep[own]]
+    single, owner, common = ranked[alone], owner[order[alone]], ranked[new & ~alone]
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    cuts, ends = (np.append(np.searchsorted(x, edges), len(x)) for x in (single, common))
+    short = [(x >> np.uint64(32 - bits)).astype(np.uint32) for x in (single, common)]
+    ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1 << 63).to_numpy(zero_copy_only=False)
+    rows = [(-1 - name, name, 0, *map(blob, (one, two, sizes, here, ids, owner)))]
+    rows += [(p, name, int(cuts[p + 1] - cuts[p]), blob(short[0][cuts[p]:cuts[p + 1]]), blob(short[1][ends[p]:ends[p + 1]]), *[b""] * 4)
+             for p in np.flatnonzero(np.diff(cuts) + np.diff(ends)).tolist()]
+    kinds = [pa.int64()] * 3 + [pa.binary()] * 6
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["part", "batch", "n", *"abcdef"])
 
 
 def _shared_in_part(table: pa.Table) -> pa.Table:
-    """How many n-grams of each set occur in another set too; documents pass through."""
-    names = ["digest", "shared", "n", "digest2", "doc_id"]
+    """For each batch, one bit for each n-gram listed: whether another set has it too; documents pass through."""
     if table.column("part")[0].as_py() < 0:
-        columns = [joined(table.column(c), np.int64) for c in ("a", "d", "b", "c", "e")]
-        ids = pa.array(columns[4], mask=columns[4] == -1 << 63)
-        return pa.table([*map(pa.array, columns[:4]), ids], names=names)
-    sets = np.repeat(joined(table.column("a"), np.int64), joined(table.column("b"), np.int64))
-    grams, common = joined(table.column("c"), np.uint32), np.unique(joined(table.column("d"), np.uint32))
-    order = np.lexsort((sets, grams))
-    sets, grams = sets[order], grams[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = grams[1:] != grams[:-1]
-    run = np.cumsum(new) - 1
-    changes = np.zeros(len(grams), bool)
-    changes[1:] = ~new[1:] & (sets[1:] != sets[:-1])
-    several = np.bincount(run[changes], minlength=run[-1] + 1 if len(run) else 0) > 0
-    if len(common) and len(grams):
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        hit = common[at] == grams
-    else:
-        hit = np.zeros(len(grams), bool)
-    counted = (several[run] | hit) & (new | changes) if len(run) else hit
-    who, count = np.unique(sets[counted], return_counts=True)
-    none = pa.nulls(len(who), pa.int64())
-    return pa.table([pa.array(who, pa.int64()), pa.array(count, pa.int64()), none, none, none], names=names)
+        return table
+    grams, common = joined(table.column("a"), np.uint32), joined(table.column("b"), np.uint32)
+    distinct, own, times = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = ((times > 1) | np.isin(distinct, common))[own]
+    cuts = np.cumsum([0, *table.column("n").to_pylist()])
+    table = table.set_column(3, "a", pa.array([blob(np.packbits(shared[i:j])) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary()))
+    return table.set_column(4, "b", pa.array([b""] * len(table), pa.binary()))
+
+
+def _shared_in_batch(table: pa.Table) -> pa.Table:
+    """Each document of a batch with the number of its n-grams that another set has too."""
+    table = table.sort_by("part")
+    one, two, sizes, here, ids = (joined(table.column(c).slice(0, 1), np.int64) for c in "abcde")
+    owner = joined(table.column("f").slice(0, 1), np.uint32)
+    bits = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(table.column("a").slice(1), table.column("n").slice(1).to_pylist())]
+    elsewhere = np.bincount(owner[np.concatenate(bits).astype(bool)] if bits else owner, minlength=len(one))
+    _, keep, own = np.unique(one, return_index=True, return_inverse=True)
+    return pa.table([*map(pa.array, (one, here + elsewhere[keep[own]], sizes, two)), pa.array(ids, mask=ids == -1 << 63)],
+                    names=["digest", "shared", "n", "digest2", "doc_id"])
 
 
 def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,11 +128,16 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(30, max(2, int(np.ceil(np.log2(max(1, total / PART_BYTES))))))
-    packed = map_batches(text, lambda b: _parts(b, bits), "part long, a binary, b binary, c binary, d binary, e binary", BATCH_BYTES)
-    found = stored(packed.groupBy("part").applyInArrow(
-        _shared_in_part, "digest long, shared long, n long, digest2 long, doc_id long"), "shingle-parts")
-    members = found.filter("n is not null")
-    least = found.groupBy("digest").agg(F.sum("shared").alias("shared"), F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (part for batch in batches for part in by_size(batch, BATCH_BYTES) if part.num_rows)
+        for name, part in enumerate(slices, TaskContext.get().partitionId() << 32):
+            yield _lists(part, bits, name)
+
+    columns = f"part long, batch long, n long, {', '.join(f'{c} binary' for c in 'abcdef')}"
+    members = stored(text.mapInArrow(lists, columns).groupBy("part").applyInArrow(_shared_in_part, columns).groupBy("batch").applyInArrow(
+        _shared_in_batch, "digest long, shared long, n long, digest2 long, doc_id long"), "shingle-counts")
+    least = members.groupBy("digest").agg(F.max("shared").alias("shared"), F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
     alike = stored(least.filter("n > 0 and 10 * shared >= 8 * n and doc_id is not null").select("doc_id", "digest"), "shingle-candidates")
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,36 +163,42 @@ def similar(grams: DataFrame) -> DataFrame:
     """Links that connect the same sets as all pairs with a Jaccard similarity of 0.8 or more would."""
     each = grams.select("doc", "n", F.explode("grams").alias("gram"))
     often = each.groupBy("gram").agg(F.count("*").alias("df")).filter("df > 1")
-    order = each.join(often, "gram").groupBy("doc", "n").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("known"))
+    order = each.join(often, "gram").groupBy("doc", "n").agg(
+        F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("known"), (F.sum("df") / F.col("n")).alias("usual"))
     order = order.withColumn("alone", F.col("n") - F.size("known"))
     prefix = F.floor(F.col("n") - F.ceil(F.col("n") * 8 / 10) + 1 - F.col("alone")).cast("int")
     rare = stored(order.filter(prefix > 0).select(
-        "doc", "n", "alone", F.explode(F.slice("known", 1, prefix)["gram"]).alias("gram")), "shingle-prefixes")
+        "doc", "n", "alone", "usual", F.posexplode(F.slice("known", 1, prefix)["gram"]).alias("before", "gram")).withColumn(
+        "before", F.col("before") + F.col("alone")), "shingle-prefixes")
     self_ = F.struct("doc", "n", "alone")
-    picks = [F.struct(F.col("alone") / F.col("n"), "doc"), *[F.struct(F.xxhash64("doc", F.lit(i)), "doc") for i in range(OTHERS)]]
+    picks = [F.struct(-F.col("usual"), "doc"), *[F.struct(F.xxhash64("doc", F.lit(i)), "doc") for i in range(OTHERS)]]
     heads = rare.groupBy("gram").agg(F.array_distinct(F.array(*[F.min_by(self_, p) for p in picks])).alias("_near"))
     near = rare.join(heads, "gram").select("doc", "n", "alone", F.explode("_near").alias("o"))
     near = near.select("doc", "n", "alone", F.col("o.doc").alias("doc2"), F.col("o.n").alias("n2"), F.col("o.alone").alias("alone2"))
-    links = stored(verified(near, grams), "shingle-links")
+    links = stored(verified(near.filter(possible("alone")), grams), "shingle-links")
     groups = components(links)
-    placed = stored(rare.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")), "shingle-groups")
-    sizes = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("k")).filter("k > 1")
-    rest = placed.join(main, "gram").filter("component != main").drop("main", "k")
-    other = placed.select("gram", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "alone", "component")])
-    apart = rest.join(other, (rest["gram"] == other["gram"]) & (F.col("component") != F.col("component2")) & possible())
+    placed = stored(rare.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "gram", "doc", "n", "before", F.coalesce("component", "doc").alias("component")), "shingle-groups")
+    sizes = placed.groupBy("gram", "component").agg(F.count("*").alias("size"), F.min("n").alias("least"))
+    main = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("k"), F.min("least").alias("least")).filter("k > 1")
+    rest = placed.join(main, "gram").filter("component != main and 9 * (n - before) >= 4 * (n + least)").drop("main", "k", "least")
+    other = placed.select("gram", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "before", "component")])
+    apart = rest.join(other, (rest["gram"] == other["gram"]) & (F.col("component") != F.col("component2")) & possible("before"))
     return links.union(verified(apart, grams))
 
 
-def possible():
-    """Whether sizes, and n-grams that no other set has, leave room for a similarity of 0.8."""
-    return 9 * F.least(F.col("n") - F.col("alone"), F.col("n2") - F.col("alone2")) >= 4 * (F.col("n") + F.col("n2"))
+def possible(missing: str) -> Column:
+    """Whether sizes, and the n-grams of each set that the other lacks for certain, leave room for a similarity of 0.8.
+
+    Those are the ones that no other set has (``alone``), or all that come before the first common one (``before``).
+    """
+    most = F.least(F.col("n") - F.col(missing), F.col("n2") - F.col(f"{missing}2"))
+    return 9 * most >= 4 * (F.col("n") + F.col("n2"))
 
 
 def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """Pairs whose overlap, summed over the fragments, reaches 80% of their union."""
-    pairs = pairs.filter(possible() & (F.col("doc") != F.col("doc2"))).select(
+    pairs = pairs.filter("doc != doc2").select(
         F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
     left = grams.select(F.col("doc").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("in_a"))
     right = grams.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("in_b"))
