@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalmart import schemas
 from vitalmart.plans import canonical_loads, erasure
-from vitalmart.plans.daily import DailyRuns, mart_keys
+from vitalmart.plans.daily import DailyRuns, mart_keys, merge
 from vitalmart.plans.store import TableStore
 from vitalmart.session import prepare
 
@@ -47,6 +47,24 @@ def test_a_part_can_be_replaced_alone(spark, tmp_path):
     assert sorted(r[0] for r in TableStore(spark, root=str(tmp_path)).read("t").collect()) == [1, 2, 3]
 
 
+def test_arrivals_of_a_merge_are_chosen_once(spark, tmp_path):
+    log = tmp_path / "chosen"
+
+    @F.udf("boolean")
+    def chosen(n):
+        with open(log, "a") as out:
+            out.write(f"{n}\n")
+        return n != 3
+
+    store = TableStore(spark, root=f"{tmp_path}/store")
+    at = dt.datetime(2025, 6, 1)
+    rows = lambda *ids: spark.createDataFrame([(i, f"{len(ids)}", 1, len(ids), at) for i in ids], "id int, raw string, batch_id long, seq long, fetched_at timestamp")
+    merge(store, "t", "id", ["raw"], rows(1))
+    merge(store, "t", "id", ["raw"], rows(1, 2, 3).filter(chosen("id")))
+    assert sorted(map(tuple, store.read("t").select("id", "raw").collect())) == [(1, "3"), (2, "3")]
+    assert sorted(log.read_text().split()) == ["1", "2", "3"]
+
+
 def test_daily_runs(spark, tmp_path):
     records = wearable(spark, [
         (1, 20250601, "sleeps", sleep(1, 1)), (2, 20250601, "sleeps", sleep(2, 1)), (3, 20250602, "sleeps", sleep(3, 2)), (4, 20250602, "sleeps", {"id": 5}),

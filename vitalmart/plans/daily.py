@@ -41,11 +41,13 @@ def merge(store: TableStore, name: str, key: str, values: list[str], arrivals: D
           deleted: DataFrame | None = None) -> DataFrame:
     """Delete the keys in ``deleted``, then upsert ``arrivals``, in the parts of the table that this touches.
 
-    ``arrivals`` carry key, values, batch_id, seq and fetched_at, and are read more than once.
+    ``arrivals`` carry key, values, batch_id, seq and fetched_at.  They are few next to the rows they are chosen from,
+    so they are stored first and not chosen again for each step.
     """
     if not store.has(name):
         rows = changes.upsert_last_wins(None, arrivals, [key], values)
         return store.replace(name, rows.withColumn("part", month_part(F.col("updated_at"))))
+    arrivals = store.write(f"arrived_{name}", arrivals.select(key, *values, "batch_id", "seq", "fetched_at"))
     keys = arrivals.select(key) if deleted is None else arrivals.select(key).union(deleted.select(key))
     touched = parts_of(store.read(name).select(key, "part").join(keys.distinct(), key, "left_semi").select("part").union(
         arrivals.select(month_part(F.col("fetched_at")).alias("part"))))
@@ -70,11 +72,18 @@ class DailyRuns:
         self._typed: dict[str, DataFrame] = {}
 
     def typed(self, resource: str) -> DataFrame:
-        """Records of a resource with their reasons, typed once and kept on storage for all runs of this process."""
+        """Records of a resource with their reasons, typed once and kept on storage for all runs of this process.
+
+        All rejected ones are kept as ``rejected`` too, in the form of the quarantine.
+        """
         if not self._typed:
             labs = obs.typed_observations(self.feed).withColumnRenamed("received_at", "fetched_at")
             self._typed = by_resource(common.typed_arrivals(self.store, self.records))
             self._typed["observations"] = self.store.write("typed_observations", labs)
+            wearable = quarantine(self.records, typed={r: self._typed[r] for r in RAW_TABLE_OF})
+            lab = self._typed["observations"].filter(F.size("reasons") > 0).select(
+                F.lit("lab").alias("source"), "seq", F.lit("Observation").alias("resource"), "reasons", "batch_id", F.col("raw").alias("payload"))
+            self._typed["rejected"] = self.store.write("typed_rejected", wearable.unionByName(lab))
         return self._typed[resource]
 
     def valid(self, resource: str) -> DataFrame:
@@ -101,10 +110,7 @@ class DailyRuns:
         return marts
 
     def _quarantine(self, due: Column, day: str) -> None:
-        wearable = quarantine(self.records, typed={r: self.typed(r) for r in RAW_TABLE_OF})
-        lab = self.typed("observations").filter(F.size("reasons") > 0).select(
-            F.lit("lab").alias("source"), "seq", F.lit("Observation").alias("resource"), "reasons", "batch_id", F.col("raw").alias("payload"))
-        rejected = wearable.unionByName(lab).filter(due).dropDuplicates(["source", "seq"])
+        rejected = self.typed("rejected").filter(due).dropDuplicates(["source", "seq"])
         self.store.replace("quarantine", rejected.withColumn("part", F.lit(day)), [day])
 
     def _load_all(self, day: int) -> None:
