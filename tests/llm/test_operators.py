@@ -85,6 +85,29 @@ def test_many_near_copies_do_not_make_all_pairs(spark, monkeypatch):
     assert compared[1] < 10 * len(texts)  # left after the first comparisons
 
 
+def test_texts_without_partners_stay_in_place(spark):
+    text = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    chosen = spark.range(0, 20_000, 20).select(F.col("id").alias("doc_id"))
+    left = [r[0] for r in shingle_join.likely(text, chosen).collect()]
+    assert set(range(0, 20_000, 20)) <= set(left) and len(left) == len(set(left)) < 1_020
+
+
+def test_few_pairs_do_not_move_all_sets(spark, capsys):
+    """The size of a join's result is only guessed before it is written."""
+    grams = spark.range(3_000).select(F.col("id").alias("doc"), F.lit(0).alias("fragment"), F.lit(2).alias("n"), F.array("id", F.lit(-1)).alias("grams"))
+    grams = shingle_join.stored(grams, "sets")
+    one, two = grams.select("doc", "n"), grams.select(F.col("doc").alias("doc2"), "n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        links = shingle_join.verified(one.join(two, "n").filter("doc < 2 and doc2 < 3"), grams)
+        links.explain()
+        assert links.collect() == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_repeated_passages_match_brute_force(docs):
     first, want = {}, Counter()
     for i, text in sorted(rows_of(docs), key=lambda r: (r[0] is None, r[0] or 0)):

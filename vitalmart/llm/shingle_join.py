@@ -30,6 +30,7 @@ PART_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 FRAGMENTS = 4
 OTHERS = 3
+MARKS = 1 << 25  # bits, 4 MB
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +124,19 @@ def _shared_in_batch(table: pa.Table) -> pa.Table:
                     names=["digest", "shared", "n", "digest2", "doc_id"])
 
 
+def likely(text: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All rows whose doc_id stands in ``chosen``, and a few others.
+
+    A bitmap of hashed ids goes to all tasks.  Its size is fixed, so an exact join afterwards moves few texts, however
+    many ids there are.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    bits = chosen.groupBy(F.bitmap_bucket_number(mark).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("_bits"))
+    placed = text.withColumn("_bucket", F.bitmap_bucket_number(mark)).withColumn("_bit", F.bitmap_bit_position(mark))
+    known = F.expr("shiftright(cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), cast(_bit % 8 as int)) % 2 = 1")
+    return placed.join(F.broadcast(bits), "_bucket").filter(known).select(*text.columns)
+
+
 def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents as (doc_id, n, digest, digest2), and the links between different sets as (a, b) of document ids."""
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -142,20 +156,20 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, bounds = shingle_sets(batch.column("text"))
-        one, _ = digests(grams, bounds)
-        values = grams.view(np.int64)
+        same = digests(grams, bounds)[0] == batch.column("digest").to_numpy()
+        values, ids = grams.view(np.int64), batch.column("doc_id").to_pylist()
         rows = []
-        for i, doc in enumerate(batch.column("doc_id").to_pylist()):
-            own = values[bounds[i]:bounds[i + 1]]
+        for i in np.flatnonzero(same).tolist():  # another row may repeat the id with another text
+            doc, own = ids[i], values[bounds[i]:bounds[i + 1]]
             part = own & (FRAGMENTS - 1)
-            rows += [(doc, int(one[i]), len(own), f, own[part == f]) for f in range(FRAGMENTS)]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["doc", "digest", "n", "fragment", "grams"])
-
-    chosen = text.join(alike.select("doc_id"), "doc_id", "left_semi")
-    own = alike.select(F.col("doc_id").alias("doc"), "digest")
-    grams = stored(map_batches(chosen, sets, "doc long, digest long, n long, fragment int, grams array<long>", BATCH_BYTES)
-                   .join(own, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "fragment"]), "shingle-sets")
+            rows += [(doc, len(own), f, own[part == f]) for f in range(FRAGMENTS)]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+        cells = zip(*rows) if rows else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(cells, kinds)], names=["doc", "n", "fragment", "grams"])
+
+    chosen = likely(text, alike).join(alike, "doc_id")
+    grams = stored(map_batches(chosen, sets, "doc long, n long, fragment int, grams array<long>", BATCH_BYTES)
+                   .dropDuplicates(["doc", "fragment"]), "shingle-sets")
     return members, similar(grams)
 
 
@@ -197,9 +211,12 @@ def possible(missing: str) -> Column:
 
 
 def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Pairs whose overlap, summed over the fragments, reaches 80% of their union."""
-    pairs = pairs.filter("doc != doc2").select(
-        F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
+    """Pairs whose overlap, summed over the fragments, reaches 80% of their union.
+
+    The pairs are written first.  Their size is then known, so a few pairs do not cause a shuffle of all sets.
+    """
+    pairs = stored(pairs.filter("doc != doc2").select(
+        F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct(), "shingle-pairs")
     left = grams.select(F.col("doc").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("in_a"))
     right = grams.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("in_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
