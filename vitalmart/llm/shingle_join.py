@@ -213,7 +213,8 @@ def possible(missing: str) -> Column:
 def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """Pairs whose overlap, summed over the fragments, reaches 80% of their union.
 
-    The pairs are written first.  Their size is then known, so a few pairs do not cause a shuffle of all sets.
+    The pairs are written first.  Their size is then known, so a few pairs go to the sets of the first
+    documents, and only the sets of the second ones are shuffled.
     """
     pairs = stored(pairs.filter("doc != doc2").select(
         F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct(), "shingle-pairs")
