@@ -265,6 +265,42 @@ def test_context_tells_single_words(spark):
     assert -0.3 < score / n < 0
 
 
+def test_words_are_encoded_together(monkeypatch):
+    """Many words take one call, and have the same subwords as alone; made-up words, some with unusual white space."""
+    subwords = language_model.vocabulary()
+    odd = ["the", "na\u00efve", "a\u00a0", "next", "\u3000", "\u3000x", "b\u2028c", "1,234", "x" * 600, "end\x85", "\x1c", "\u4f60\u597d", "..."]
+    many = [w.encode() for w in [*odd, *reversed(odd), *prose(9, 500).split()]]
+    alone = [subwords.encode([w])[0].tolist() for w in many]
+    encoder, texts = language_model._encoders[subwords.key], []
+    assert alone == [encoder.encode_ordinary(" " + w.decode()) for w in many]
+
+    class Counting:
+        def encode_ordinary(self, text):
+            texts.append(text)
+            return encoder.encode_ordinary(text)
+
+    monkeypatch.setitem(language_model._encoders, subwords.key, Counting())
+    ids, sizes = subwords.encode(many)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+    assert len(texts) < 20
+
+
+def test_slopes_match_differences():
+    """The gradient of the network against small changes of single weights."""
+    r = np.random.default_rng(3)
+    net = language_model.Attention(np.sort(r.integers(1, 50, 40))[::-1].astype(float))
+    net.weights += r.normal(size=len(net.weights)).astype(np.float32) * np.float32(0.2)
+    ids = r.integers(0, 40, (70, language_model.WINDOW + 1))
+    goal, slopes = ids[:, 1:].ravel(), net.slopes(ids)
+
+    def loss(weights):
+        p = net.named(weights)
+        return -net.predict(p, net.read(p, ids[:, :-1]), np.arange(len(goal)), goal)[0].mean(dtype=np.float64)
+
+    for way in r.normal(size=(5, len(slopes))).astype(np.float32) * np.float32(0.002):
+        assert loss(net.weights + way) - loss(net.weights - way) == pytest.approx(2 * float(slopes @ way), rel=0.02, abs=2e-5)
+
+
 def test_language_model_reads_all_texts(spark):
     """Made-up texts of one word each, all different: none may be left out."""
     subwords = language_model.vocabulary()
